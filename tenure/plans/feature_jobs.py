@@ -9,6 +9,7 @@ from tenure.operators import features as X
 from tenure.operators import history as H
 from tenure.operators import sampling as S
 from tenure.operators import usage as U
+from tenure.plans.sql_common import FEATURE_CTES, INTERVAL_COLUMNS, INTERVALS_CTES, TRAINING_CTES
 from tenure.schemas import FEATURE_WIDTH
 from tenure.sources import feature_folder, libsvm, tables, workspace
 
@@ -108,3 +109,52 @@ def libsvm_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.fresh_dir(spark, "libsvm")
     libsvm.write_libsvm(ts, path)
     return libsvm.read_libsvm(spark, path, FEATURE_WIDTH)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+
+INTERVAL_FEATURE_JOB_SQL = f"""
+WITH RECURSIVE {INTERVALS_CTES}
+SELECT msno, {INTERVAL_COLUMNS} FROM intervals"""
+
+INTERVAL_FEATURES_RELOAD_SQL = f"""
+WITH RECURSIVE {INTERVALS_CTES}
+SELECT msno, renewal_last, renewal_mean, renewal_spread, suspension_last, suspension_mean, suspension_spread,
+       early_renewal_last, early_renewal_mean, early_renewal_spread
+FROM intervals"""
+
+CHURN_FEATURE_TABLE_SQL = f"""
+WITH RECURSIVE {FEATURE_CTES}
+SELECT msno, label, features FROM feat"""
+
+FEATURE_PREVIEW_SQL = CHURN_FEATURE_TABLE_SQL + "\nORDER BY msno LIMIT 25"
+
+DOWNSAMPLE_MAJORITY_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES}
+SELECT msno, label, features FROM kept"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES}
+SELECT msno, label, split FROM ts"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES}
+SELECT msno, label, features FROM ts"""
+
+CHURN_TRAINING_SET_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES}
+SELECT msno, label, split, features FROM ts"""
+
+LIBSVM_EXPORT_ROUNDTRIP_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES}
+SELECT label, features FROM ts"""
+
+CLASS_BALANCE_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES},
+st AS (
+  SELECT 'joined' AS stage, label FROM feat
+  UNION ALL SELECT 'sampled', label FROM kept
+  UNION ALL SELECT split, label FROM ts)
+SELECT stage, label, count(*) AS rows FROM st GROUP BY stage, label
+UNION ALL
+SELECT stage, CAST(NULL AS DOUBLE), count(*) FROM st GROUP BY stage"""

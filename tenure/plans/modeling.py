@@ -22,7 +22,7 @@ from tenure.models.tree_rules import leaf_rules
 from tenure.operators import features as X
 from tenure.operators import metrics as M
 from tenure.plans import feature_jobs
-from tenure.schemas import FEATURE_WIDTH
+from tenure.plans.sql_common import TRAINING_CTES
 from tenure.sources import workspace
 
 
@@ -283,3 +283,19 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
+
+
+# Reference SQL (DuckDB over the raw tables) for the deterministic model inputs.
+
+LABEL_INDEX_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES},
+c AS (SELECT label, count(*) AS rows FROM ts WHERE split = 'train' GROUP BY label)
+SELECT label, CAST(row_number() OVER (ORDER BY rows DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS label_index, rows
+FROM c"""
+
+CATEGORICAL_SLOT_INDEX_SQL = f"""
+WITH RECURSIVE {TRAINING_CTES},
+v AS (SELECT s.i AS slot, ts.features[s.i + 1] AS x FROM ts CROSS JOIN unnest(range(105)) AS s(i)
+      WHERE ts.split = 'train')
+SELECT CAST(slot AS INTEGER) AS slot, count(DISTINCT x) AS distinct_values, count(DISTINCT x) <= 10 AS categorical
+FROM v GROUP BY slot"""

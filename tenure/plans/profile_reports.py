@@ -62,3 +62,62 @@ def gender_segment_members(spark: SparkSession, data_dir: str, value: str = "fem
     """Members of one stated gender, matched exactly as written."""
     m = tables.members(spark, data_dir)
     return P.segment_filter(m, "gender", value).select("msno", "city", "bd", "gender", "registered_via")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+
+DATA_PROFILE_REPORT_SQL = """
+WITH m AS (
+  SELECT count(*) AS member_rows,
+         count(*) FILTER (WHERE bd BETWEEN 3 AND 120) AS valid_age_members,
+         count(*) FILTER (WHERE NOT coalesce(bd BETWEEN 3 AND 120, false)) AS invalid_age_members,
+         count(*) FILTER (WHERE gender = 'male') AS male,
+         count(*) FILTER (WHERE gender = 'female') AS female,
+         count(*) FILTER (WHERE NOT coalesce(gender IN ('male', 'female'), false)) AS unknown_gender,
+         avg(bd) FILTER (WHERE bd BETWEEN 3 AND 120 AND gender = 'male') AS male_mean_age,
+         avg(bd) FILTER (WHERE bd BETWEEN 3 AND 120 AND gender = 'female') AS female_mean_age,
+         count(DISTINCT city) AS distinct_cities,
+         count(DISTINCT registered_via) AS distinct_channels
+  FROM members)
+SELECT 'train_rows' AS metric, CAST((SELECT count(*) FROM train) AS DOUBLE) AS value
+UNION ALL SELECT 'transaction_rows', CAST((SELECT count(*) FROM transactions) AS DOUBLE)
+UNION ALL SELECT 'distinct_payment_methods', CAST((SELECT count(DISTINCT payment_method_id) FROM transactions) AS DOUBLE)
+UNION ALL SELECT 'user_log_rows', CAST((SELECT count(*) FROM user_logs) AS DOUBLE)
+UNION ALL SELECT 'member_rows', CAST(member_rows AS DOUBLE) FROM m
+UNION ALL SELECT 'valid_age_members', CAST(valid_age_members AS DOUBLE) FROM m
+UNION ALL SELECT 'invalid_age_members', CAST(invalid_age_members AS DOUBLE) FROM m
+UNION ALL SELECT 'male', CAST(male AS DOUBLE) FROM m
+UNION ALL SELECT 'female', CAST(female AS DOUBLE) FROM m
+UNION ALL SELECT 'unknown_gender', CAST(unknown_gender AS DOUBLE) FROM m
+UNION ALL SELECT 'male_mean_age', male_mean_age FROM m
+UNION ALL SELECT 'female_mean_age', female_mean_age FROM m
+UNION ALL SELECT 'distinct_cities', CAST(distinct_cities AS DOUBLE) FROM m
+UNION ALL SELECT 'distinct_channels', CAST(distinct_channels AS DOUBLE) FROM m"""
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in TABLE_NAMES
+)
+
+ORPHAN_ID_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE m.msno IS NULL) AS orphan_rows, "
+    f"count(DISTINCT x.msno) FILTER (WHERE m.msno IS NULL) AS orphan_ids "
+    f"FROM {t} x LEFT JOIN members m ON m.msno = x.msno"
+    for t in ("transactions", "user_logs", "train")
+)
+
+DISTINCT_CODE_VALUES_SQL = """
+SELECT 'city' AS code, city AS value, count(*) AS rows FROM members WHERE city IS NOT NULL GROUP BY city
+UNION ALL
+SELECT 'registered_via', registered_via, count(*) FROM members WHERE registered_via IS NOT NULL GROUP BY registered_via
+UNION ALL
+SELECT 'payment_method_id', payment_method_id, count(*) FROM transactions
+WHERE payment_method_id IS NOT NULL GROUP BY payment_method_id"""
+
+VALID_AGE_MEMBERS_SQL = "SELECT * FROM members WHERE bd BETWEEN 3 AND 120"
+
+GENDER_SEGMENT_MEMBERS_SQL = """
+SELECT msno, city, bd, gender, registered_via FROM members WHERE gender = 'female'"""
