@@ -117,8 +117,12 @@ def orphan_ids(df: DataFrame, members: DataFrame, name: str) -> DataFrame:
     )
 
 
-def approx_distinct_ids(df: DataFrame, name: str, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimate of distinct ``msno`` of a table."""
+def approx_distinct_ids(df: DataFrame, name: str, rsd: float = 0.0066) -> DataFrame:
+    """Exact rows and HyperLogLog++ estimate of distinct ``msno`` of a table.
+
+    The default relative standard error keeps three standard errors inside a
+    2% bound.
+    """
     return df.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),

@@ -86,7 +86,9 @@ def start_daily_activity(logs: DataFrame, root: str, continuous: bool = False) -
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        keyed_table.write_epoch(batch, pairs_path, epoch, partition_by=("log_date",))
+        # One file per touched day and batch: the pairs of a batch are at most
+        # its rows, aggregated, so a day's share fits one task.
+        keyed_table.write_epoch(batch.repartition("log_date"), pairs_path, epoch, partition_by=("log_date",))
         touched = [r[0] for r in batch.select("log_date").distinct().collect()]
         if touched:
             pairs = keyed_table.read_versions(spark, pairs_path).where(F.col("log_date").isin(touched))
@@ -96,7 +98,7 @@ def start_daily_activity(logs: DataFrame, root: str, continuous: bool = False) -
                 F.count(F.lit(1)).alias("members"),
                 F.sum("total_secs").alias("total_secs"),
             )
-            keyed_table.write_epoch(per_day, days_path, epoch)
+            keyed_table.write_epoch(per_day.coalesce(1), days_path, epoch)
         batch.unpersist()
 
     return _start(updates, "update", sink, f"{root}/checkpoint", continuous)
