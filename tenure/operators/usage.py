@@ -5,8 +5,8 @@ service account can hold a large share of all rows. Every operator here is
 therefore an aggregate with a partial (map-side) step, so a hot member is
 combined inside each map task before anything is shuffled. Where rows must
 meet a per-member value (the recent window), the per-member side is
-aggregated first and the row side is joined to it; adaptive execution splits
-a skewed join partition across tasks.
+aggregated first and the row side is joined to it, with the heaviest members
+salted over many tasks so no task receives all of a hot member's rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.dates import day_number, parse_ymd
+from tenure.operators.skew import salted_join
 from tenure.schemas import USAGE_MEASURES
 
 SONG_COLUMNS = ("num_25", "num_50", "num_75", "num_985", "num_100")
@@ -58,12 +59,13 @@ def last_log_dates(logs: DataFrame) -> DataFrame:
 def recent_usage(logs: DataFrame, days: int = 60) -> DataFrame:
     """Rows less than ``days`` days before the member's own last log day.
 
-    The last day per member comes from a partial aggregate; the rows then meet
-    it in an equi-join on ``msno``.
+    The last day and row count per member come from one partial aggregate;
+    the rows then meet them in a join that splits the heaviest members over
+    many tasks (:func:`tenure.operators.skew.salted_join`).
     """
     rows = dated_logs(logs)
-    last = rows.groupBy("msno").agg(F.max("log_date").alias("last_date"))
-    kept = rows.join(last, "msno").where(F.datediff("last_date", "log_date") < days)
+    last = rows.groupBy("msno").agg(F.max("log_date").alias("last_date"), F.count(F.lit(1)).alias("n"))
+    kept = salted_join(rows, last, "msno", "n").where(F.datediff("last_date", "log_date") < days)
     return kept.select(
         "msno", "log_date", "num_25", "num_50", "num_75", "num_985", "num_100", "num_unq", "total_secs"
     )
