@@ -102,3 +102,17 @@ def drop_slots(features, start: int, stop: int) -> F.Column:
     """The feature array without slots ``start`` to ``stop - 1``."""
     f = F.col(features) if isinstance(features, str) else features
     return F.filter(f, lambda x, i: (i < start) | (i >= stop))
+
+
+USAGE_EXTRA_SLOTS = [
+    f"{stat}_{s}" for s in ("25", "50", "75", "985", "100", "unq", "secs") for stat in ("avg", "std")
+] + [f"trend_{s}" for s in ("25", "50", "75", "985", "100", "unq", "secs")]
+
+
+def extend_with_usage(features: DataFrame, window_stats: DataFrame, trends: DataFrame) -> DataFrame:
+    """Append the recent-window means and deviations (14 slots, 105-118) and
+    the per-day trends (7 slots, 119-125) of the listening measures to each
+    vector; a member without dated logs gets zeros there."""
+    j = features.join(window_stats, "msno", "left").join(trends, "msno", "left")
+    extra = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in USAGE_EXTRA_SLOTS])
+    return j.select("msno", "label", F.concat(F.col("features"), extra).alias("features"))

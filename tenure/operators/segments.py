@@ -98,3 +98,30 @@ def member_activity_summary(
         "total_secs",
         F.coalesce(F.col("log_rows"), F.lit(0)).cast("bigint").alias("log_rows"),
     )
+
+
+def churn_rate_by_usage_decile(labels: DataFrame, recent_totals: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Churn rate per decile of recent listening seconds.
+
+    Decile edges come from an approximate percentile (nine numbers, a bounded
+    aggregate), so no global sort or unpartitioned window is needed; members
+    are then bucketed with a plain expression and counted per bucket.
+    """
+    j = labels.select("msno", "is_churn").join(recent_totals, "msno")
+    edges = j.select(
+        F.percentile_approx("recent_secs", [k / 10 for k in range(1, 10)], accuracy).alias("e")
+    ).scalar()
+    decile = F.lit(1)
+    for k in range(9):
+        decile = decile + (F.col("recent_secs") > F.element_at(edges, k + 1)).cast("int")
+    return (
+        j.withColumn("decile", decile)
+        .groupBy("decile")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count_if(F.col("is_churn") == 1).alias("churners"),
+            F.min("recent_secs").alias("min_secs"),
+            F.max("recent_secs").alias("max_secs"),
+        )
+        .withColumn("churn_rate", F.col("churners") / F.col("members"))
+    )

@@ -9,7 +9,13 @@ from tenure.operators import features as X
 from tenure.operators import history as H
 from tenure.operators import sampling as S
 from tenure.operators import usage as U
-from tenure.plans.sql_common import FEATURE_CTES, INTERVAL_COLUMNS, INTERVALS_CTES, TRAINING_CTES
+from tenure.plans.sql_common import (
+    FEATURE_CTES,
+    INTERVAL_COLUMNS,
+    INTERVALS_CTES,
+    LOGS_DATED_CTE,
+    TRAINING_CTES,
+)
 from tenure.schemas import FEATURE_WIDTH
 from tenure.sources import feature_folder, libsvm, tables, workspace
 
@@ -158,3 +164,39 @@ st AS (
 SELECT stage, label, count(*) AS rows FROM st GROUP BY stage, label
 UNION ALL
 SELECT stage, CAST(NULL AS DOUBLE), count(*) FROM st GROUP BY stage"""
+
+
+def usage_feature_table(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """The 105-slot vectors extended with 21 listening slots: the means and
+    deviations of the seven measures over each member's last ``days`` days,
+    then their per-day trends over the whole history; written as a table."""
+    logs = tables.user_logs(spark, data_dir)
+    extended = X.extend_with_usage(
+        build_feature_table(spark, data_dir),
+        U.usage_window_stats(U.recent_usage(logs, days)),
+        U.usage_trends(logs),
+    )
+    path = workspace.fresh_dir(spark, "usage_feature_table")
+    extended.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_USAGE_MEASURES = [("num_25", "25"), ("num_50", "50"), ("num_75", "75"), ("num_985", "985"),
+                   ("num_100", "100"), ("num_unq", "unq"), ("total_secs", "secs")]
+
+USAGE_FEATURE_TABLE_SQL = f"""
+WITH RECURSIVE {FEATURE_CTES}, {LOGS_DATED_CTE},
+last AS (SELECT msno, max(log_date) AS last_date FROM dlogs GROUP BY msno),
+recent AS (SELECT d.* FROM dlogs d JOIN last l ON l.msno = d.msno WHERE l.last_date - d.log_date < 60),
+win AS (SELECT msno, """ + ", ".join(
+    f"avg({c}) AS avg_{s}, coalesce(stddev_pop({c}), 0.0) AS std_{s}" for c, s in _USAGE_MEASURES
+) + """ FROM recent GROUP BY msno),
+pts AS (SELECT *, CAST(log_date - DATE '1970-01-01' AS DOUBLE) AS x FROM dlogs),
+trend AS (SELECT msno, """ + ", ".join(
+    f"CASE WHEN min(x) = max(x) THEN 0.0 ELSE coalesce(regr_slope(CAST({c} AS DOUBLE), x), 0.0) END AS trend_{s}"
+    for c, s in _USAGE_MEASURES
+) + """ FROM pts GROUP BY msno)
+SELECT f.msno, f.label, f.features || [""" + ", ".join(
+    f"coalesce(CAST(w.avg_{s} AS DOUBLE), 0.0), coalesce(w.std_{s}, 0.0)" for _, s in _USAGE_MEASURES
+) + ", " + ", ".join(f"coalesce(t.trend_{s}, 0.0)" for _, s in _USAGE_MEASURES) + """] AS features
+FROM feat f LEFT JOIN win w ON w.msno = f.msno LEFT JOIN trend t ON t.msno = f.msno"""

@@ -58,3 +58,18 @@ def test_feature_vectors_have_105_slots(spark, sf001):
     ft = feature_jobs.build_feature_table(spark, sf001)
     assert ft.where(F.size("features") != 105).count() == 0
     assert ft.count() == ft.select("msno").distinct().count()
+
+
+def test_usage_deciles_cover_the_population(spark, sf001):
+    from tenure.plans import churn_reports
+
+    rows = churn_reports.churn_rate_by_usage_decile(spark, sf001).collect()
+    assert {r.decile for r in rows} <= set(range(1, 11))
+    ordered = sorted(rows, key=lambda r: r.decile)
+    assert all(a.max_secs <= b.min_secs for a, b in zip(ordered, ordered[1:]))
+    from tenure.operators.usage import recent_usage
+    from tenure.sources import tables
+
+    recent = recent_usage(tables.user_logs(spark, sf001)).select("msno").distinct()
+    population = tables.labels(spark, sf001).join(recent, "msno").count()
+    assert sum(r.members for r in rows) == population
