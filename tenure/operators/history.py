@@ -174,54 +174,58 @@ def lapse_day_list(history: Column) -> Column:
     )
 
 
-def summarize(values: Column, prefix: str) -> list[Column]:
-    """last (newest value), mean, spread (square root of the mean) and
-    population standard deviation of an int array; all 0 when it is empty."""
+SERIES = {
+    "renewal": renewal_gap_days,
+    "suspension": suspension_gap_days,
+    "early_renewal": early_renewal_day_list,
+}
+
+INTERVAL_COLUMNS = [f"{s}_{stat}" for s in SERIES for stat in ("last", "mean", "spread", "std")]
+
+
+def _array_mean(values: Column) -> Column:
     n = F.size(values)
     total = F.aggregate(values, F.lit(0.0), lambda a, x: a + x.cast("double"))
-    mean = F.when(n > 0, total / n).otherwise(F.lit(0.0))
-    sq = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x.cast("double") - mean) * (x.cast("double") - mean))
-    std = F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0))
-    last = F.coalesce(F.try_element_at(values, F.lit(1)).cast("double"), F.lit(0.0))
-    return [
-        last.alias(f"{prefix}_last"),
-        mean.alias(f"{prefix}_mean"),
-        F.sqrt(mean).alias(f"{prefix}_spread"),
-        std.alias(f"{prefix}_std"),
-    ]
-
-
-INTERVAL_COLUMNS = [
-    f"{s}_{stat}"
-    for s in ("renewal", "suspension", "early_renewal")
-    for stat in ("last", "mean", "spread", "std")
-]
-
-
-def interval_columns(history: Column) -> list[Column]:
-    return (
-        summarize(renewal_gap_days(history), "renewal")
-        + summarize(suspension_gap_days(history), "suspension")
-        + summarize(early_renewal_day_list(history), "early_renewal")
-    )
+    return F.when(n > 0, total / n).otherwise(F.lit(0.0))
+
+
+def with_interval_columns(histories: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Add the last value, mean, spread (square root of the mean) and
+    population deviation of each gap series; all 0 for an empty series.
+
+    Each series array is built once and its mean once, in separate
+    projections, so the deviation reads the mean instead of recomputing it
+    for every element.
+    """
+    keep = keep if keep is not None else [c for c in histories.columns if c != "history"]
+    arrays = histories.select(*keep, *[fn(F.col("history")).alias(f"_{s}") for s, fn in SERIES.items()])
+    means = arrays.select("*", *[_array_mean(F.col(f"_{s}")).alias(f"_{s}_mean") for s in SERIES])
+    out = []
+    for s in SERIES:
+        values, mean = F.col(f"_{s}"), F.col(f"_{s}_mean")
+        n = F.size(values)
+        sq = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x.cast("double") - mean) * (x.cast("double") - mean))
+        out += [
+            F.coalesce(F.try_element_at(values, F.lit(1)).cast("double"), F.lit(0.0)).alias(f"{s}_last"),
+            mean.alias(f"{s}_mean"),
+            F.sqrt(mean).alias(f"{s}_spread"),
+            F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0)).alias(f"{s}_std"),
+        ]
+    return means.select(*keep, *out)
 
 
 def interval_features(tx: DataFrame) -> DataFrame:
     """Nine interval summaries (plus the population deviation of each series)
     for every member with a history; members without gaps get zeros."""
-    h = member_histories(tx)
-    return h.select("msno", *interval_columns(F.col("history")))
+    return with_interval_columns(member_histories(tx), ["msno"])
 
 
 def history_features(tx: DataFrame) -> DataFrame:
     """Latest row and interval summaries of each member from one shuffle."""
     h = member_histories(tx)
     newest = F.element_at(F.col("history"), 1)
-    return h.select(
-        "msno",
-        *[newest[c].alias(c) for c in LATEST_COLUMNS[1:]],
-        *interval_columns(F.col("history")),
-    )
+    latest = h.select("msno", "history", *[newest[c].alias(c) for c in LATEST_COLUMNS[1:]])
+    return with_interval_columns(latest, list(LATEST_COLUMNS))
 
 
 def _explode_series(tx: DataFrame, series, value_name: str) -> DataFrame:
