@@ -7,6 +7,8 @@ split needs no shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,19 @@ def assign_split(df: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataF
 
 
 def slot_moments(df: DataFrame, width: int, col: str = "features") -> tuple[list, list]:
-    """Mean and sample standard deviation of every slot, from one aggregate.
+    """Mean and sample standard deviation of every slot.
 
-    The result has ``2 * width`` numbers whatever the number of rows, so it
-    is brought to the driver like any fitted scaler.
+    One tree aggregate over the vectors (Spark ML's ``Summarizer``) gives all
+    slots at once, without a shuffle. The result has ``2 * width`` numbers
+    whatever the number of rows, so it is brought to the driver like any
+    fitted scaler. No rows give NULL moments (every slot then scales to 0).
     """
-    f = F.col(col)
-    aggs = []
-    for i in range(width):
-        aggs += [F.avg(f[i]).alias(f"m{i}"), F.stddev_samp(f[i]).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    means = [row[f"m{i}"] for i in range(width)]
-    stds = [row[f"s{i}"] for i in range(width)]
+    summary = Summarizer.metrics("mean", "std", "count").summary(array_to_vector(col)).alias("s")
+    row = df.select(summary).first()["s"]
+    if row is None or not row["count"]:
+        return [None] * width, [None] * width
+    means = [float(v) for v in row["mean"].toArray()]
+    stds = [float(v) for v in row["std"].toArray()]
     return means, stds
 
 
