@@ -46,9 +46,9 @@ def member_block(members: DataFrame) -> DataFrame:
     ).withColumn("channel_onehot", one_hot("channel_index", CHANNEL_WIDTH))
 
 
-def transaction_block(latest: DataFrame) -> DataFrame:
+def transaction_block(latest: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Payment method one-hot, plan, price, flags and month one-hot of the
-    latest transaction of each member."""
+    latest transaction of each member; ``carry`` columns pass through."""
     return latest.select(
         "msno",
         one_hot(F.col("payment_method_id") - 1, METHOD_WIDTH).alias("method_onehot"),
@@ -57,6 +57,7 @@ def transaction_block(latest: DataFrame) -> DataFrame:
         "is_auto_renew",
         "is_cancel",
         F.month("transaction_date").alias("month"),
+        *carry,
     ).withColumn("month_onehot", one_hot(F.col("month") - 1, MONTH_WIDTH))
 
 
@@ -88,7 +89,7 @@ def churn_feature_table(
     ``history`` is the output of :func:`tenure.operators.history.history_features`
     and ``totals`` that of :func:`tenure.operators.usage.usage_totals`.
     """
-    tx = transaction_block(history).join(history.select("msno", *INTERVAL_SLOTS), "msno")
+    tx = transaction_block(history, tuple(INTERVAL_SLOTS))
     j = (
         labels.select("msno", "is_churn")
         .join(member_block(members), "msno")

@@ -55,3 +55,17 @@ def test_logs_are_combined_before_the_shuffle(spark, sf001):
 def test_member_windows_are_partitioned(spark, sf001):
     plan = _plan(history_reports.transaction_history_order(spark, sf001))
     assert "Window [row_number()" in plan and "[msno#" in plan.split("Window [row_number()")[1].split("\n")[0]
+
+
+def test_feature_table_scans_each_table_once(spark, sf001):
+    df = feature_jobs.build_feature_table(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 4
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_recent_window_scans_logs_once_after_checkpoint(spark, sf001):
+    df = usage_reports.recent_usage(spark, sf001)
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 1
