@@ -148,7 +148,9 @@ def tree_depth_search(spark: SparkSession, data_dir: str, depths=(3, 5, 7, 10),
     ])
     grid = ParamGridBuilder().addGrid(dt.maxDepth, list(depths)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="indexedLabel", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=CM.SEED)
+    cv = CrossValidator(
+        estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=CM.SEED, parallelism=4
+    )
     fitted = cv.fit(indexed)
     errors = [(int(d), 1.0 - float(m)) for d, m in zip(depths, fitted.avgMetrics)]
     best = min(errors, key=lambda e: (e[1], e[0]))[0]
@@ -235,15 +237,32 @@ def _fit_and_score(name: str, df: DataFrame) -> DataFrame:
 MODEL_NAMES = ("decision_tree", "random_forest", "linear_svm")
 
 
+def _parallel(tasks: list, workers: int = 3) -> list:
+    """Run independent fits as concurrent Spark jobs from driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy of each model with and without the interval slots."""
+    """Test accuracy of each model with and without the interval slots; the
+    six fits run as concurrent jobs."""
     ts = feature_jobs.churn_training_set(spark, data_dir).cache()
-    parts = []
-    for set_name, select in FEATURE_SETS.items():
-        frame = CM.with_vectors(ts.withColumn("features", select("features"))).cache()
-        for model in MODEL_NAMES:
-            acc = _accuracy(_fit_and_score(model, frame)).first()
-            parts.append((model, set_name, acc["test_rows"], acc["accuracy"]))
+    frames = {
+        set_name: CM.with_vectors(ts.withColumn("features", select("features"))).cache()
+        for set_name, select in FEATURE_SETS.items()
+    }
+
+    def task(model: str, set_name: str):
+        def run():
+            acc = _accuracy(_fit_and_score(model, frames[set_name])).first()
+            return (model, set_name, acc["test_rows"], acc["accuracy"])
+
+        return run
+
+    parts = _parallel([task(m, f) for f in FEATURE_SETS for m in MODEL_NAMES])
+    for frame in frames.values():
         frame.unpersist()
     ts.unpersist()
     return spark.createDataFrame(parts, "model string, feature_set string, test_rows bigint, accuracy double")
@@ -251,7 +270,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from the raw tables: feature table, training set, tree,
-    forest and SVM, with each model's test quality written as one table."""
+    forest and SVM (fitted as concurrent jobs), with each model's test quality
+    written as one table."""
     root = workspace.fresh_dir(spark, "churn_model_report")
     features = feature_jobs.write_feature_table(spark, data_dir, f"{root}/feature_table")
     ts = feature_jobs.write_training_set(spark, features, f"{root}/training_set")
@@ -259,17 +279,24 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = CM.train_rows(df), CM.test_rows(df)
     sizes = df.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in sizes}
-    rows = []
-    tree = CM.fit_decision_tree(train)
-    tree.pipeline.write().overwrite().save(f"{root}/decision_tree")
-    rows.append(("decision_tree", _accuracy(tree.transform(test)).first()["accuracy"], None))
-    forest = CM.fit_random_forest(train)
-    forest.pipeline.write().overwrite().save(f"{root}/random_forest")
-    rows.append(("random_forest", _accuracy(forest.transform(test)).first()["accuracy"], None))
-    svm = CM.fit_linear_svm(train)
-    svm.write().overwrite().save(f"{root}/linear_svm")
-    margins = CM.svm_margins(svm, test).withColumn("predicted", (F.col("margin") >= 0).cast("double"))
-    rows.append(("linear_svm", _accuracy(margins).first()["accuracy"], M.exact_auc(margins, "margin", "label")))
+
+    def tree():
+        model = CM.fit_decision_tree(train)
+        model.pipeline.write().overwrite().save(f"{root}/decision_tree")
+        return ("decision_tree", _accuracy(model.transform(test)).first()["accuracy"], None)
+
+    def forest():
+        model = CM.fit_random_forest(train)
+        model.pipeline.write().overwrite().save(f"{root}/random_forest")
+        return ("random_forest", _accuracy(model.transform(test)).first()["accuracy"], None)
+
+    def svm():
+        model = CM.fit_linear_svm(train)
+        model.write().overwrite().save(f"{root}/linear_svm")
+        margins = CM.svm_margins(model, test).withColumn("predicted", (F.col("margin") >= 0).cast("double"))
+        return ("linear_svm", _accuracy(margins).first()["accuracy"], M.exact_auc(margins, "margin", "label"))
+
+    rows = _parallel([tree, forest, svm])
     df.unpersist()
     schema = T.StructType([
         T.StructField("model", T.StringType()),
