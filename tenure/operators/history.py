@@ -6,11 +6,12 @@ cancel flag, auto-renew flag, payment method, plan days and list price, all
 descending. Rows equal in all of these are interchangeable copies.
 
 The walks over a history are sequential (each step depends on the anchor the
-previous step left), so they run on one array per member. A history is
-bounded by the service's fixed time span (one row per payment, a few hundred
-at most), whatever the size of the table; the only shuffle is the group-by on
-``msno``, after which everything runs as JVM array expressions. Listening logs,
-whose per-member size is not bounded, never take this path.
+previous step left). Histories up to ``LONG_HISTORY`` rows (all of them under
+the usual one payment per plan period) run on one array per member as JVM
+array expressions after a single shuffle on ``msno``. Longer histories, say a
+member holding a large share of all rows, are never collected: they are
+streamed through a per-partition fold (:mod:`tenure.operators.long_history`)
+that holds only the current anchors. Listening logs never take either path.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tenure.functions.dates import days_between, parse_ymd
 from tenure.functions.flags import is_renewal, is_suspension
+from tenure.operators import long_history
 
 # Sort keys of the history order, all descending.
 ORDER_FIELDS = (
@@ -100,14 +102,40 @@ def classify_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-def member_histories(tx: DataFrame) -> DataFrame:
-    """One row per member with ``history``: its rows as structs, newest first.
+LONG_HISTORY = 1000
+
+
+def sized(tx: DataFrame) -> DataFrame:
+    """Dated transactions with ``_n``, the length of the member's history.
+
+    A window count needs one shuffle on ``msno`` and buffers a member's rows
+    in a spillable buffer; the arrays below are built only for members at or
+    under the limit, which then need no further shuffle.
+    """
+    return dated(tx).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("msno")))
+
+
+def member_histories(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+    """One row per member with at most ``limit`` rows, with ``history``: its
+    rows as structs, newest first. Longer histories are walked by
+    :mod:`tenure.operators.long_history` instead.
 
     Sorting structs descending compares their fields in the history order,
     and a NULL expiry sorts below any date, so the array is in history order.
     """
     rows = F.collect_list(F.struct(*ORDER_FIELDS))
-    return dated(tx).groupBy("msno").agg(F.sort_array(rows, asc=False).alias("history"))
+    short = sized(tx).where(F.col("_n") <= limit)
+    return short.groupBy("msno").agg(F.sort_array(rows, asc=False).alias("history"))
+
+
+def long_histories(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+    """Dated rows of the members with more than ``limit`` rows."""
+    return sized(tx).where(F.col("_n") > limit).drop("_n")
+
+
+def _long_walks(tx: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    gaps = long_history.walks(long_histories(tx, limit), history_order())
+    return gaps, long_history.members(gaps)
 
 
 def _renewal(x: Column) -> Column:
@@ -214,52 +242,62 @@ def with_interval_columns(histories: DataFrame, keep: list[str] | None = None) -
     return means.select(*keep, *out)
 
 
-def interval_features(tx: DataFrame) -> DataFrame:
+def interval_features(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
     """Nine interval summaries (plus the population deviation of each series)
     for every member with a history; members without gaps get zeros."""
-    return with_interval_columns(member_histories(tx), ["msno"])
+    short = with_interval_columns(member_histories(tx, limit), ["msno"])
+    gaps, members = _long_walks(tx, limit)
+    return short.unionByName(long_history.summaries(gaps, members))
 
 
-def history_features(tx: DataFrame) -> DataFrame:
-    """Latest row and interval summaries of each member from one shuffle."""
-    h = member_histories(tx)
+def history_features(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+    """Latest row and interval summaries of each member; histories within the
+    limit need a single shuffle."""
+    h = member_histories(tx, limit)
     newest = F.element_at(F.col("history"), 1)
     latest = h.select("msno", "history", *[newest[c].alias(c) for c in LATEST_COLUMNS[1:]])
-    return with_interval_columns(latest, list(LATEST_COLUMNS))
+    short = with_interval_columns(latest, list(LATEST_COLUMNS))
+    gaps, members = _long_walks(tx, limit)
+    long = long_history.newest_rows(gaps).join(long_history.summaries(gaps, members), "msno")
+    return short.unionByName(long.select(*short.columns))
 
 
-def _explode_series(tx: DataFrame, series, value_name: str) -> DataFrame:
-    h = member_histories(tx)
-    return h.select("msno", F.posexplode(series(F.col("history"))).alias("pos", value_name)).select(
+def _explode_series(tx: DataFrame, series, name: str, value_name: str, limit: int) -> DataFrame:
+    h = member_histories(tx, limit)
+    short = h.select("msno", F.posexplode(series(F.col("history"))).alias("pos", value_name)).select(
         "msno", (F.col("pos") + 1).cast("int").alias("seq"), value_name
     )
+    gaps, _ = _long_walks(tx, limit)
+    return short.unionByName(long_history.gap_rows(gaps, name, value_name))
 
 
-def renewal_gaps(tx: DataFrame) -> DataFrame:
+def renewal_gaps(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
     """One row per renewal gap: ``seq`` 1 is the newest."""
-    return _explode_series(tx, renewal_gap_days, "gap_days")
+    return _explode_series(tx, renewal_gap_days, "renewal", "gap_days", limit)
 
 
-def suspension_gaps(tx: DataFrame) -> DataFrame:
-    return _explode_series(tx, suspension_gap_days, "gap_days")
+def suspension_gaps(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+    return _explode_series(tx, suspension_gap_days, "suspension", "gap_days", limit)
 
 
-def early_renewal_days(tx: DataFrame) -> DataFrame:
-    return _explode_series(tx, early_renewal_day_list, "days_left")
+def early_renewal_days(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+    return _explode_series(tx, early_renewal_day_list, "early_renewal", "days_left", limit)
 
 
-def suspension_length(tx: DataFrame) -> DataFrame:
+def suspension_length(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
     """Number and mean length of the positive lapses between an expiry and the
     member's next transaction."""
-    h = member_histories(tx)
+    h = member_histories(tx, limit)
     positive = F.filter(lapse_day_list(F.col("history")), lambda x: x > 0)
     n = F.size(positive)
     total = F.aggregate(positive, F.lit(0.0), lambda a, x: a + x.cast("double"))
-    return h.select(
+    short = h.select(
         "msno",
         n.cast("bigint").alias("lapses"),
         F.when(n > 0, total / n).otherwise(F.lit(0.0)).alias("mean_lapse_days"),
     )
+    gaps, members = _long_walks(tx, limit)
+    return short.unionByName(long_history.lapse_summary(gaps, members))
 
 
 def subscription_length(latest: DataFrame) -> DataFrame:

@@ -1,0 +1,171 @@
+"""Walks over very long member histories, streamed instead of collected.
+
+The array walks of :mod:`tenure.operators.history` hold one member's history
+in memory. Members with more rows than a limit take this path instead: their
+rows are hash-partitioned by member, sorted in history order inside each
+partition, and walked by a per-partition fold that keeps only the current
+anchors of one member in memory, whatever the history length. The fold emits
+one row per gap; ordinary aggregates then summarise the gaps.
+
+The walk is sequential by nature (each step depends on the anchor the
+previous step left), so one member's rows are walked by one task; no task
+ever materialises them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LATEST_FIELDS = ("payment_method_id", "payment_plan_days", "plan_list_price", "is_auto_renew", "is_cancel")
+WALK_SCHEMA = (
+    "msno string, series string, seq int, value int, "
+    + ", ".join(f"{c} int" for c in LATEST_FIELDS)
+    + ", tx_day int, exp_day int"
+)
+SERIES = ("renewal", "suspension", "early_renewal")
+LAPSE = "lapse"
+MEMBER = "member"
+EPOCH = dt.date(1970, 1, 1)
+
+
+def _walk_partition(batches):
+    """Fold over rows sorted by member and history order (newest first).
+
+    Emits (msno, series, seq, value): one ``member`` row per member carrying
+    its newest row's fields, renewal and suspension gaps from the carried
+    anchors, early-renewal days (a renewal whose expiry lies after the early
+    anchor's date moves that anchor; otherwise the anchor stays) and positive
+    lapses between a row and its newer neighbour.
+    """
+    import numpy as np
+    import pandas as pd
+
+    current = None
+    anchors = {}
+    counters = {}
+    prev_tx = 0
+    for pdf in batches:
+        members = pdf["msno"].to_numpy(dtype=object)
+        tx = pdf["tx_day"].to_numpy(dtype="int64")
+        exp = pdf["exp_day"].to_numpy(dtype="float64", na_value=np.nan)
+        auto = pdf["is_auto_renew"].to_numpy(dtype="int64")
+        cancel = pdf["is_cancel"].to_numpy(dtype="int64")
+        out = {k: [] for k in ("msno", "series", "seq", "value", *LATEST_FIELDS, "tx_day", "exp_day")}
+
+        def emit(member, series, value, newest=None):
+            counters[series] = counters.get(series, 0) + 1
+            out["msno"].append(member)
+            out["series"].append(series)
+            out["seq"].append(counters[series] if series != MEMBER else 0)
+            out["value"].append(int(value))
+            for c in (*LATEST_FIELDS, "tx_day", "exp_day"):
+                out[c].append(None if newest is None else newest[c])
+
+        for i in range(len(pdf)):
+            m, t = members[i], int(tx[i])
+            e = exp[i]
+            if m != current:
+                current, prev_tx = m, t
+                anchors = {s: t for s in SERIES}
+                counters = {}
+                newest = {c: int(pdf[c].iat[i]) for c in LATEST_FIELDS}
+                newest.update(tx_day=t, exp_day=None if np.isnan(e) else int(e))
+                emit(m, MEMBER, 0, newest)
+                continue
+            if not np.isnan(e) and prev_tx - e > 0:
+                emit(m, LAPSE, prev_tx - e)
+            renewal = auto[i] == 1 and cancel[i] == 0
+            if renewal:
+                emit(m, "renewal", anchors["renewal"] - t)
+                anchors["renewal"] = t
+            if auto[i] == 0 or cancel[i] == 1:
+                emit(m, "suspension", anchors["suspension"] - t)
+                anchors["suspension"] = t
+            if renewal and not np.isnan(e) and e - anchors["early_renewal"] > 0:
+                emit(m, "early_renewal", e - anchors["early_renewal"])
+                anchors["early_renewal"] = t
+            prev_tx = t
+        frame = pd.DataFrame(out)
+        ints = {c: "Int32" for c in ("seq", "value", *LATEST_FIELDS, "tx_day", "exp_day")}
+        yield frame.astype(ints)
+
+
+def walks(long_rows: DataFrame, order) -> DataFrame:
+    """Gap rows (msno, series, seq, value) of the members in ``long_rows``
+    (dated transactions); ``order`` is the history sort order."""
+    epoch = F.lit(EPOCH)
+    prepared = (
+        long_rows.repartition("msno")
+        .sortWithinPartitions("msno", *order)
+        .select(
+            "msno",
+            F.datediff("transaction_date", epoch).alias("tx_day"),
+            F.datediff("membership_expire_date", epoch).alias("exp_day"),
+            *LATEST_FIELDS,
+        )
+    )
+    return prepared.mapInPandas(_walk_partition, WALK_SCHEMA)
+
+
+def members(gaps: DataFrame) -> DataFrame:
+    """The members that were walked."""
+    return gaps.where(F.col("series") == MEMBER).select("msno")
+
+
+def newest_rows(gaps: DataFrame) -> DataFrame:
+    """Each walked member's newest row, with dates as DATE."""
+    epoch = F.lit(EPOCH)
+    return gaps.where(F.col("series") == MEMBER).select(
+        "msno",
+        "payment_method_id",
+        "payment_plan_days",
+        "plan_list_price",
+        "is_auto_renew",
+        F.date_add(epoch, F.col("tx_day")).alias("transaction_date"),
+        F.date_add(epoch, F.col("exp_day")).alias("membership_expire_date"),
+        "is_cancel",
+    )
+
+
+def summaries(gaps: DataFrame, members: DataFrame) -> DataFrame:
+    """Last, mean, spread and population deviation of each series for every
+    member in ``members`` (zeros when a series has no gaps)."""
+    aggs = []
+    for s in SERIES:
+        v = F.when(F.col("series") == s, F.col("value").cast("double"))
+        aggs += [
+            F.max(F.when(F.col("seq") == 1, v)).alias(f"{s}_last"),
+            F.avg(v).alias(f"{s}_mean"),
+            F.stddev_pop(v).alias(f"{s}_std"),
+        ]
+    per_member = gaps.where(F.col("series").isin(*SERIES)).groupBy("msno").agg(*aggs)
+    out = members.join(per_member, "msno", "left")
+    cols = []
+    for s in SERIES:
+        mean = F.coalesce(F.col(f"{s}_mean"), F.lit(0.0))
+        cols += [
+            F.coalesce(F.col(f"{s}_last"), F.lit(0.0)).alias(f"{s}_last"),
+            mean.alias(f"{s}_mean"),
+            F.sqrt(mean).alias(f"{s}_spread"),
+            F.coalesce(F.col(f"{s}_std"), F.lit(0.0)).alias(f"{s}_std"),
+        ]
+    return out.select("msno", *cols)
+
+
+def lapse_summary(gaps: DataFrame, members: DataFrame) -> DataFrame:
+    """Number and mean of positive lapses for every member in ``members``."""
+    lapses = gaps.where(F.col("series") == LAPSE).groupBy("msno").agg(
+        F.count(F.lit(1)).alias("lapses"), F.avg("value").alias("mean_lapse_days")
+    )
+    return members.join(lapses, "msno", "left").select(
+        "msno",
+        F.coalesce(F.col("lapses"), F.lit(0)).cast("bigint").alias("lapses"),
+        F.coalesce(F.col("mean_lapse_days"), F.lit(0.0)).alias("mean_lapse_days"),
+    )
+
+
+def gap_rows(gaps: DataFrame, series: str, value_name: str) -> DataFrame:
+    return gaps.where(F.col("series") == series).select("msno", "seq", F.col("value").alias(value_name))

@@ -1,0 +1,68 @@
+"""Histories longer than the array limit are streamed through a fold; the
+results must equal the array walks exactly."""
+
+from __future__ import annotations
+
+import pytest
+
+from tenure.operators import history as H
+from tenure.operators import labels as L
+from tenure.sources import tables
+
+import fixtures
+
+
+def _same(a, b):
+    b = b.select(*a.columns)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _close(a, b, key):
+    import math
+
+    left = {tuple(r[k] for k in key): r for r in a.collect()}
+    right = {tuple(r[k] for k in key): r for r in b.collect()}
+    assert left.keys() == right.keys()
+    for k, r in left.items():
+        for c in a.columns:
+            x, y = r[c], right[k][c]
+            if isinstance(x, float):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (k, c, x, y)
+            else:
+                assert x == y, (k, c, x, y)
+
+
+@pytest.fixture(scope="module", params=["worked", "sf0.01"])
+def tx(request, spark, sf001):
+    if request.param == "worked":
+        return fixtures.transactions(spark)
+    return tables.transactions(spark, sf001)
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_interval_features_agree(tx, limit):
+    _close(H.interval_features(tx, limit=limit), H.interval_features(tx), ["msno"])
+
+
+def test_history_features_agree(tx):
+    _close(H.history_features(tx, limit=1), H.history_features(tx), ["msno"])
+
+
+@pytest.mark.parametrize("op", [H.renewal_gaps, H.suspension_gaps, H.early_renewal_days])
+def test_gap_lists_agree(tx, op):
+    _same(op(tx, limit=1), op(tx))
+
+
+def test_lapses_agree(tx):
+    _close(H.suspension_length(tx, limit=1), H.suspension_length(tx), ["msno"])
+
+
+def test_churn_labels_agree(tx):
+    _same(L.churn_labels(tx, limit=1), L.churn_labels(tx))
+
+
+def test_long_path_is_taken(spark):
+    tx = fixtures.transactions(spark)
+    assert H.member_histories(tx, limit=1).count() == 1
+    assert H.long_histories(tx, limit=1).select("msno").distinct().count() == 4
