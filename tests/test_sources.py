@@ -56,3 +56,20 @@ def test_libsvm_round_trip_restores_zeros(spark, tmp_path):
     back = libsvm.read_libsvm(spark, path, 105)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert back.where(F.size("features") != 105).count() == 0
+
+
+def test_streams_read_csv_tables(spark, tmp_path):
+    from tenure.streaming import jobs as J
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # made-up member ids and listening rows, with the header repeated inside
+    (folder / "user_logs.csv").write_text(
+        "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\n"
+        "m1,20170101,1,0,0,0,2,3,100.5\n"
+        "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\n"
+        "m1,20170102,0,0,0,0,1,1,50.0\n"
+        "m2,20170101,0,1,0,0,0,1,10.0\n"
+    )
+    rows = sorted(tuple(r) for r in J.streaming_usage_totals(spark, str(folder)).collect())
+    assert rows == [("m1", 150.5, 2), ("m2", 10.0, 1)]
