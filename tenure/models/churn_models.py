@@ -35,11 +35,28 @@ SVM_ITERATIONS = 200
 SVM_REG = 0.01
 
 
+ROWS_PER_FIT_PARTITION = 100_000
+
+
 def with_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     """Turn the ``features`` array into an ML vector column ``vec``."""
     return df.withColumn("vec", array_to_vector(features))
 
 
+def fitting_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Repartition a modelling frame by its row count and cache it.
+
+    Iterative fits run one Spark job per optimiser step, so a frame split into
+    more partitions than its size warrants pays scheduling cost on every step;
+    about 100k vectors (roughly 100 MB) per partition keeps tasks busy at any
+    scale.
+    """
+    import math
+
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(parts).cache()
+
+
 def train_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "train")
 

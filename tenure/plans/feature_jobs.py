@@ -117,7 +117,8 @@ def libsvm_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return libsvm.read_libsvm(spark, path, FEATURE_WIDTH)
 
 
-# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+# Plain SQL (DuckDB over the raw tables) stating what each job returns; the tests
+# compare each job with it.
 
 INTERVAL_FEATURE_JOB_SQL = f"""
 WITH RECURSIVE {INTERVALS_CTES}

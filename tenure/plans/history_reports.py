@@ -79,7 +79,8 @@ def churn_label_from_history(
     return L.churn_labels(tables.transactions(spark, data_dir), cutoff, grace)
 
 
-# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+# Plain SQL (DuckDB over the raw tables) stating what each job returns; the tests
+# compare each job with it.
 
 TRANSACTION_HISTORY_ORDER_SQL = f"""
 WITH {HISTORY_CTES}

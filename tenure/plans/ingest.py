@@ -36,7 +36,8 @@ def ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_typed(spark, out, "train")
 
 
-# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+# Plain SQL (DuckDB over the raw tables) stating what each job returns; the tests
+# compare each job with it.
 
 INGEST_MEMBERS_SQL = f"""
 SELECT msno, city, bd, gender, registered_via, {ymd('registration_init_time')} AS registration_date

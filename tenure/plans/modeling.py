@@ -27,9 +27,10 @@ from tenure.sources import workspace
 
 
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted training set with an ML vector column, cached."""
+    """The persisted training set with an ML vector column, partitioned by
+    its size and cached."""
     ts = feature_jobs.churn_training_set(spark, data_dir)
-    return CM.with_vectors(ts).cache()
+    return CM.fitting_frame(CM.with_vectors(ts))
 
 
 def _accuracy(scored: DataFrame, predicted: str = "predicted") -> DataFrame:
@@ -133,9 +134,16 @@ def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str, depths=(3, 5, 7, 10), folds: int = 3) -> DataFrame:
-    """Three-fold cross-validated error of the tree per candidate depth."""
+    """Three-fold cross-validated error of the tree per candidate depth; the
+    errors are NULL when the training split is too small to fold (the
+    smallest depth is then chosen)."""
     df = modelling_frame(spark, data_dir)
     train = CM.train_rows(df)
+    schema = "max_depth int, mean_error double, chosen boolean"
+    if train.count() < 2 * folds:
+        # too few rows to give every fold a training and a test part
+        df.unpersist()
+        return spark.createDataFrame([(d, None, d == min(depths)) for d in depths], schema)
     label_indexer = CM.fit_label_indexer(train)
     indexed = label_indexer.transform(train)
     from pyspark.ml import Pipeline
@@ -155,9 +163,7 @@ def tree_depth_search(spark: SparkSession, data_dir: str, depths=(3, 5, 7, 10),
     errors = [(int(d), 1.0 - float(m)) for d, m in zip(depths, fitted.avgMetrics)]
     best = min(errors, key=lambda e: (e[1], e[0]))[0]
     df.unpersist()
-    return spark.createDataFrame(
-        [(d, e, d == best) for d, e in errors], "max_depth int, mean_error double, chosen boolean"
-    )
+    return spark.createDataFrame([(d, e, d == best) for d, e in errors], schema)
 
 
 def logistic_regression_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +256,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     six fits run as concurrent jobs."""
     ts = feature_jobs.churn_training_set(spark, data_dir).cache()
     frames = {
-        set_name: CM.with_vectors(ts.withColumn("features", select("features"))).cache()
+        set_name: CM.fitting_frame(CM.with_vectors(ts.withColumn("features", select("features"))))
         for set_name, select in FEATURE_SETS.items()
     }
 
@@ -275,7 +281,7 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.fresh_dir(spark, "churn_model_report")
     features = feature_jobs.write_feature_table(spark, data_dir, f"{root}/feature_table")
     ts = feature_jobs.write_training_set(spark, features, f"{root}/training_set")
-    df = CM.with_vectors(ts).cache()
+    df = CM.fitting_frame(CM.with_vectors(ts))
     train, test = CM.train_rows(df), CM.test_rows(df)
     sizes = df.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in sizes}
@@ -312,7 +318,8 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/metrics")
 
 
-# Reference SQL (DuckDB over the raw tables) for the deterministic model inputs.
+# Plain SQL (DuckDB over the raw tables) for the deterministic model inputs; the
+# tests compare each job with it.
 
 LABEL_INDEX_SQL = f"""
 WITH RECURSIVE {TRAINING_CTES},

@@ -64,7 +64,8 @@ def gender_segment_members(spark: SparkSession, data_dir: str, value: str = "fem
     return P.segment_filter(m, "gender", value).select("msno", "city", "bd", "gender", "registered_via")
 
 
-# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+# Plain SQL (DuckDB over the raw tables) stating what each job returns; the tests
+# compare each job with it.
 
 DATA_PROFILE_REPORT_SQL = """
 WITH m AS (

@@ -1,7 +1,9 @@
-"""Shared building blocks of the reference SQL that the jobs are tested
-against. The SQL is plain DuckDB over the raw tables registered as views
-(members, transactions, user_logs, train) and states each result directly,
-without the array walks the Spark jobs use."""
+"""Shared building blocks of the plain SQL that states each job's result.
+
+The tests compare every deterministic job with its statement. The SQL is
+DuckDB over the raw tables registered as views (members, transactions,
+user_logs, train) and states each result directly, without the array walks
+the Spark jobs use."""
 
 from __future__ import annotations
 

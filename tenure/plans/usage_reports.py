@@ -59,7 +59,8 @@ def sampled_usage_profile(spark: SparkSession, data_dir: str, fraction: float =
     return U.sampled_usage_profile(tables.user_logs(spark, data_dir), fraction)
 
 
-# Reference SQL (DuckDB over the raw tables) stating what each job returns.
+# Plain SQL (DuckDB over the raw tables) stating what each job returns; the tests
+# compare each job with it.
 
 
 _MEASURES = [("num_25", "25"), ("num_50", "50"), ("num_75", "75"), ("num_985", "985"),

@@ -255,7 +255,8 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_upsert_table(spark, root)
 
 
-# Reference SQL (DuckDB over the raw tables) for the final tables.
+# Plain SQL (DuckDB over the raw tables) for the final tables; the tests compare
+# each job with it.
 
 STREAMING_USAGE_TOTALS_SQL = USAGE_TOTALS_SQL
 STREAMING_DAILY_ACTIVITY_SQL = DAILY_ACTIVITY_SQL

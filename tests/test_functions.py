@@ -31,6 +31,7 @@ def test_valid_age_filter_bounds(spark):
 
 
 def _members(spark, genders):
+    # made-up members differing only in the stated gender
     rows = [(f"m{i}", 1, 30, g, 7, "20150101") for i, g in enumerate(genders)]
     return spark.createDataFrame(rows, schemas.MEMBERS)
 

@@ -9,7 +9,7 @@ from tenure.operators import history as H
 from tenure.operators import labels as L
 from tenure.sources import tables
 
-import fixtures
+import worked_histories
 
 
 def _same(a, b):
@@ -36,7 +36,7 @@ def _close(a, b, key):
 @pytest.fixture(scope="module", params=["worked", "sf0.01"])
 def tx(request, spark, sf001):
     if request.param == "worked":
-        return fixtures.transactions(spark)
+        return worked_histories.transactions(spark)
     return tables.transactions(spark, sf001)
 
 
@@ -63,6 +63,6 @@ def test_churn_labels_agree(tx):
 
 
 def test_long_path_is_taken(spark):
-    tx = fixtures.transactions(spark)
+    tx = worked_histories.transactions(spark)
     assert H.member_histories(tx, limit=1).count() == 1
     assert H.long_histories(tx, limit=1).select("msno").distinct().count() == 4

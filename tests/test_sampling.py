@@ -11,6 +11,7 @@ from tenure.plans import feature_jobs
 
 
 def _frame(spark, n=400):
+    # made-up members with a label on every fifth one
     rows = [(f"member-{i:05d}", float(i % 5 == 0), [float(i % 7), float(i), 3.0]) for i in range(n)]
     return spark.createDataFrame(rows, "msno string, label double, features array<double>")
 
