@@ -31,12 +31,14 @@ from tenure.streaming.source import read_stream
 LOG_COLUMNS = ["msno", "date", "num_25", "num_50", "num_75", "num_985", "num_100", "num_unq", "total_secs"]
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an available-now query to drain its input, surfacing errors."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
+def run_until_caught_up(query) -> None:
+    """Wait for available-now queries (one or several) to drain their input,
+    surfacing errors."""
+    for q in query if isinstance(query, (list, tuple)) else [query]:
+        q.awaitTermination()
+        err = q.exception()
+        if err is not None:
+            raise RuntimeError(str(err))
 
 
 def _start(updates: DataFrame, mode: str, sink, checkpoint: str, continuous: bool) -> StreamingQuery:
@@ -71,41 +73,42 @@ def usage_totals_table(spark: SparkSession, root: str) -> DataFrame:
 # -- per-day activity -------------------------------------------------------
 
 
-def start_daily_activity(logs: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
-    """Rows, distinct members and seconds per log day.
+def start_daily_activity(logs: DataFrame, root: str, continuous: bool = False) -> list[StreamingQuery]:
+    """Rows, distinct members and seconds per log day, from two stateful
+    queries over the same stream.
 
-    The stream keeps per (day, member) rows and seconds in its state; each
-    batch stores the changed pairs (partitioned by day) and recomputes only
-    the days it touched, so a late row updates its own day.
+    One keeps per-day row counts and seconds; the other drops repeated
+    (day, member) pairs and counts the remaining pairs per day, so distinct
+    members are exact and all state lives in Spark's checkpointed state store.
+    Each writes the days it updated once per micro-batch, so a late row
+    updates its own day.
     """
-    pairs_path, days_path = f"{root}/pairs", f"{root}/days"
-    updates = _dated_logs(logs).groupBy("log_date", "msno").agg(
+    dated = _dated_logs(logs)
+    volume = dated.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("total_secs").alias("total_secs")
     )
+    members = (
+        dated.dropDuplicates(["log_date", "msno"])
+        .groupBy("log_date")
+        .agg(F.count(F.lit(1)).alias("members"))
+    )
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        # One file per touched day and batch: the pairs of a batch are at most
-        # its rows, aggregated, so a day's share fits one task.
-        keyed_table.write_epoch(batch.repartition("log_date"), pairs_path, epoch, partition_by=("log_date",))
-        touched = [r[0] for r in batch.select("log_date").distinct().collect()]
-        if touched:
-            pairs = keyed_table.read_versions(spark, pairs_path).where(F.col("log_date").isin(touched))
-            current = keyed_table.latest(pairs, ["log_date", "msno"])
-            per_day = current.groupBy("log_date").agg(
-                F.sum("rows").alias("rows"),
-                F.count(F.lit(1)).alias("members"),
-                F.sum("total_secs").alias("total_secs"),
-            )
-            keyed_table.write_epoch(per_day.coalesce(1), days_path, epoch)
-        batch.unpersist()
+    def sink_to(path):
+        def sink(batch: DataFrame, epoch: int) -> None:
+            keyed_table.write_epoch(batch.coalesce(1), path, epoch)
 
-    return _start(updates, "update", sink, f"{root}/checkpoint", continuous)
+        return sink
+
+    return [
+        _start(volume, "update", sink_to(f"{root}/volume"), f"{root}/checkpoint_volume", continuous),
+        _start(members, "update", sink_to(f"{root}/members"), f"{root}/checkpoint_members", continuous),
+    ]
 
 
 def daily_activity_table(spark: SparkSession, root: str) -> DataFrame:
-    out = keyed_table.read_latest(spark, f"{root}/days", ["log_date"])
+    volume = keyed_table.read_latest(spark, f"{root}/volume", ["log_date"])
+    members = keyed_table.read_latest(spark, f"{root}/members", ["log_date"])
+    out = volume.join(members, "log_date")
     return out.select("log_date", F.col("rows").cast("bigint"), F.col("members").cast("bigint"), "total_secs")
 
 
