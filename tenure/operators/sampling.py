@@ -65,10 +65,16 @@ def standardize(df: DataFrame, width: int = 105, col: str = "features") -> DataF
     return apply_standardization(df, means, stds, col)
 
 
-def training_set(features: DataFrame, rate: float = SAMPLE_RATE, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Downsample, standardise over the kept rows and split 70/30."""
+def training_set(
+    features: DataFrame,
+    rate: float = SAMPLE_RATE,
+    train_fraction: float = TRAIN_FRACTION,
+    width: int = 105,
+) -> DataFrame:
+    """Downsample, standardise the ``width`` slots over the kept rows and
+    split 70/30."""
     kept = downsample_majority(features, rate)
-    scaled = standardize(kept)
+    scaled = standardize(kept, width)
     return assign_split(scaled, train_fraction).select("msno", "label", "split", "features")
 
 

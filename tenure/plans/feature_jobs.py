@@ -67,9 +67,10 @@ def write_training_set(
     path: str | None = None,
     rate: float = S.SAMPLE_RATE,
     train_fraction: float = S.TRAIN_FRACTION,
+    width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     path = path or workspace.fresh_dir(spark, "training_set")
-    S.training_set(features, rate, train_fraction).write.mode("overwrite").partitionBy("split").parquet(path)
+    S.training_set(features, rate, train_fraction, width).write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("msno", "label", "split", "features")
 
 

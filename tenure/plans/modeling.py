@@ -23,6 +23,9 @@ from tenure.operators import features as X
 from tenure.operators import metrics as M
 from tenure.plans import feature_jobs
 from tenure.plans.sql_common import TRAINING_CTES
+from tenure.schemas import FEATURE_WIDTH
+
+USAGE_WIDTH = FEATURE_WIDTH + 21  # the extended vector: 105 slots plus 21 listening slots
 from tenure.sources import workspace
 
 
@@ -274,6 +277,35 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(parts, "model string, feature_set string, test_rows bigint, accuracy double")
 
 
+def usage_feature_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of each model on the 105-slot vector and on the vector
+    extended with the 21 listening slots, over one balanced, standardised
+    and split training set built from the extended table."""
+    extended = feature_jobs.usage_feature_table(spark, data_dir)
+    ts = feature_jobs.write_training_set(spark, extended, width=USAGE_WIDTH).cache()
+    sets = {
+        "base": lambda c: F.slice(F.col(c), 1, FEATURE_WIDTH),
+        "with_usage": lambda c: F.col(c),
+    }
+    frames = {
+        name: CM.fitting_frame(CM.with_vectors(ts.withColumn("features", select("features"))))
+        for name, select in sets.items()
+    }
+
+    def task(model: str, set_name: str):
+        def run():
+            acc = _accuracy(_fit_and_score(model, frames[set_name])).first()
+            return (model, set_name, acc["test_rows"], acc["accuracy"])
+
+        return run
+
+    parts = _parallel([task(m, f) for f in sets for m in MODEL_NAMES])
+    for frame in frames.values():
+        frame.unpersist()
+    ts.unpersist()
+    return spark.createDataFrame(parts, "model string, feature_set string, test_rows bigint, accuracy double")
+
+
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from the raw tables: feature table, training set, tree,
     forest and SVM (fitted as concurrent jobs), with each model's test quality

@@ -74,3 +74,11 @@ def test_usage_deciles_cover_the_population(spark, sf001):
     recent = recent_usage(tables.user_logs(spark, sf001)).select("msno").distinct()
     population = tables.labels(spark, sf001).join(recent, "msno").count()
     assert sum(r.members for r in rows) == population
+
+
+def test_training_set_standardises_every_slot_of_a_wider_vector(spark):
+    df = _frame(spark).withColumn("features", F.concat("features", F.array(F.col("features")[1] * 2)))
+    ts = S.training_set(df, rate=1.0, width=4)
+    stats = ts.select(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(4)]).first()
+    assert all(math.isclose(stats[f"m{i}"], 0.0, abs_tol=1e-9) for i in range(4))
+    assert ts.where(F.size("features") != 4).count() == 0
