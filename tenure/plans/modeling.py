@@ -8,7 +8,6 @@ at the end. Fitted models, weights and tree rules are saved with the run.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
