@@ -60,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     if args.job == "list":
         for name, fn in sorted(jobs.items()):
-            print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
+            summary = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {summary[0] if summary else ''}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; try 'list'")

@@ -50,6 +50,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the labelled vectors, write them (to ``path`` or a fresh folder
+    under the shared checkpoint folder) and return the written table."""
     path = path or workspace.fresh_dir(spark, "feature_table")
     build_feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
