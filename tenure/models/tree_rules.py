@@ -12,10 +12,12 @@ import re
 
 _COND = re.compile(r"^\s*(If|Else) \((.*)\)\s*$")
 _LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
+_SLOT = re.compile(r"slot (\d+)")
 
 
-def leaf_rules(debug_string: str) -> list[tuple[int, str]]:
-    """(leaf index, rule) for every leaf of a single tree's debug string."""
+def leaf_rules(debug_string: str, names: list[str] | None = None) -> list[tuple[int, str]]:
+    """(leaf index, rule) for every leaf of a single tree's debug string;
+    with ``names``, each slot number is followed by its name."""
     path: list[tuple[int, str]] = []
     leaves: list[tuple[int, str]] = []
     for line in debug_string.splitlines()[1:]:
@@ -23,7 +25,10 @@ def leaf_rules(debug_string: str) -> list[tuple[int, str]]:
         cond = _COND.match(line)
         if cond:
             path = [(d, c) for d, c in path if d < depth]
-            path.append((depth, cond.group(2).replace("feature ", "slot ")))
+            text = cond.group(2).replace("feature ", "slot ")
+            if names:
+                text = _SLOT.sub(lambda m: f"slot {m.group(1)} ({names[int(m.group(1))]})", text)
+            path.append((depth, text))
             continue
         if _LEAF.match(line):
             path = [(d, c) for d, c in path if d < depth]

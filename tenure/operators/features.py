@@ -117,3 +117,20 @@ def extend_with_usage(features: DataFrame, window_stats: DataFrame, trends: Data
     j = features.join(window_stats, "msno", "left").join(trends, "msno", "left")
     extra = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in USAGE_EXTRA_SLOTS])
     return j.select("msno", "label", F.concat(F.col("features"), extra).alias("features"))
+
+
+def slot_names(width: int = 126) -> list[str]:
+    """A readable name for each slot of the vector (and of its extension with
+    the listening slots), in slot order."""
+    from tenure.functions.encoding import CHANNEL_ORDER
+
+    names = [f"city_{c}" for c in range(1, CITY_WIDTH + 1)]
+    names += ["bd"]
+    names += [f"channel_{c}" for c in CHANNEL_ORDER] + ["channel_other"]
+    names += [f"payment_method_{m}" for m in range(1, METHOD_WIDTH + 1)]
+    names += ["payment_plan_days", "plan_list_price", "is_auto_renew", "is_cancel"]
+    names += [f"month_{m}" for m in range(1, MONTH_WIDTH + 1)]
+    names += INTERVAL_SLOTS + ["total_secs", "log_rows"]
+    names += [f"zero_{i}" for i in range(1, PADDING + 1)]
+    names += USAGE_EXTRA_SLOTS
+    return names[:width]

@@ -120,7 +120,7 @@ def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     train = CM.train_rows(df)
     model = CM.fit_decision_tree(train, leaf_col="leaf")
     rules = spark.createDataFrame(
-        [(float(i), rule) for i, rule in leaf_rules(model.classifier.toDebugString)],
+        [(float(i), rule) for i, rule in leaf_rules(model.classifier.toDebugString, X.slot_names(FEATURE_WIDTH))],
         "leaf_index double, rule string",
     )
     per_leaf = model.transform(train).groupBy(F.col("leaf").alias("leaf_index")).agg(
@@ -304,6 +304,21 @@ def usage_feature_model_comparison(spark: SparkSession, data_dir: str) -> DataFr
     return spark.createDataFrame(parts, "model string, feature_set string, test_rows bigint, accuracy double")
 
 
+def usage_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest importance of every slot of the vector extended with the
+    listening slots, fitted on the train split; one row per slot with its
+    name, importances summing to 1."""
+    extended = feature_jobs.usage_feature_table(spark, data_dir)
+    ts = feature_jobs.write_training_set(spark, extended, width=USAGE_WIDTH)
+    df = CM.fitting_frame(CM.with_vectors(ts))
+    model = CM.fit_random_forest(CM.train_rows(df))
+    weights = model.classifier.featureImportances.toArray()
+    names = X.slot_names(USAGE_WIDTH)
+    df.unpersist()
+    rows = [(i, names[i], float(weights[i]) if i < len(weights) else 0.0) for i in range(USAGE_WIDTH)]
+    return spark.createDataFrame(rows, "slot int, name string, importance double")
+
+
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from the raw tables: feature table, training set, tree,
     forest and SVM (fitted as concurrent jobs), with each model's test quality

@@ -99,3 +99,21 @@ def test_pca_projections_are_uncorrelated_on_train(planted):
     proj = model.transform(CM.train_rows(planted)).select(vector_to_array("pca_vec").alias("p"))
     c = proj.agg(F.corr(F.col("p")[0], F.col("p")[1]), F.corr(F.col("p")[1], F.col("p")[2])).first()
     assert abs(c[0]) < 1e-6 and abs(c[1]) < 1e-6
+
+
+def test_slot_names_follow_the_layout():
+    from tenure.operators.features import slot_names
+
+    names = slot_names(126)
+    assert len(names) == 126 and len(set(names)) == 126
+    assert names[0] == "city_1" and names[22] == "bd" and names[23] == "channel_9"
+    assert names[31] == "payment_method_1" and names[76] == "is_cancel" and names[77] == "month_1"
+    assert names[89] == "renewal_last" and names[98] == "total_secs" and names[104] == "zero_5"
+    assert names[105] == "avg_25" and names[125] == "trend_secs"
+
+
+def test_leaf_rules_name_slots():
+    text = "\n".join(["M", "  If (feature 76 <= 0.5)", "   Predict: 0.0", "  Else (feature 76 > 0.5)", "   Predict: 1.0"])
+    from tenure.operators.features import slot_names
+
+    assert leaf_rules(text, slot_names(105))[1] == (1, "slot 76 (is_cancel) > 0.5")
