@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tenure import schemas
 from tenure.functions.dates import parse_ymd, week_start
 from tenure.operators import history as H
 from tenure.operators.history import ORDER_FIELDS, LATEST_COLUMNS
@@ -67,7 +68,8 @@ def start_usage_totals(logs: DataFrame, root: str, continuous: bool = False) ->
 
 
 def usage_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_table.read_latest(spark, f"{root}/table", ["msno"])
+    schema = "msno string, total_secs double, log_rows bigint"
+    return keyed_table.read_latest(spark, f"{root}/table", ["msno"], schema)
 
 
 # -- per-day activity -------------------------------------------------------
@@ -106,8 +108,10 @@ def start_daily_activity(logs: DataFrame, root: str, continuous: bool = False) -
 
 
 def daily_activity_table(spark: SparkSession, root: str) -> DataFrame:
-    volume = keyed_table.read_latest(spark, f"{root}/volume", ["log_date"])
-    members = keyed_table.read_latest(spark, f"{root}/members", ["log_date"])
+    volume = keyed_table.read_latest(
+        spark, f"{root}/volume", ["log_date"], "log_date date, rows bigint, total_secs double"
+    )
+    members = keyed_table.read_latest(spark, f"{root}/members", ["log_date"], "log_date date, members bigint")
     out = volume.join(members, "log_date")
     return out.select("log_date", F.col("rows").cast("bigint"), F.col("members").cast("bigint"), "total_secs")
 
@@ -134,7 +138,8 @@ def start_windowed_listening(logs: DataFrame, root: str, continuous: bool = Fals
 
 
 def windowed_listening_table(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_table.read_latest(spark, f"{root}/table", ["msno", "window_start"])
+    schema = "msno string, window_start date, rows bigint, total_secs double"
+    return keyed_table.read_latest(spark, f"{root}/table", ["msno", "window_start"], schema)
 
 
 # -- re-delivery dedup ------------------------------------------------------
@@ -159,7 +164,10 @@ def start_log_dedup(logs: DataFrame, root: str, continuous: bool = False) -> Str
 
 
 def log_dedup_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/table").select(*LOG_COLUMNS)
+    path = f"{root}/table"
+    if not keyed_table.exists(spark, path):
+        return spark.createDataFrame([], schemas.USER_LOGS)
+    return spark.read.schema(schemas.USER_LOGS).parquet(path).select(*LOG_COLUMNS)
 
 
 # -- latest transaction -----------------------------------------------------
@@ -177,7 +185,11 @@ def start_latest_transaction(tx: DataFrame, root: str, continuous: bool = False)
 
 
 def latest_transaction_table(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_table.read_latest(spark, f"{root}/table", ["msno"]).select(*LATEST_COLUMNS)
+    schema = (
+        "msno string, payment_method_id int, payment_plan_days int, plan_list_price int, "
+        "is_auto_renew int, transaction_date date, membership_expire_date date, is_cancel int"
+    )
+    return keyed_table.read_latest(spark, f"{root}/table", ["msno"], schema).select(*LATEST_COLUMNS)
 
 
 # -- interval features, recomputed for touched members ----------------------
@@ -210,7 +222,8 @@ def start_feature_upsert(tx: DataFrame, root: str, continuous: bool = False) ->
 
 
 def feature_upsert_table(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_table.read_latest(spark, f"{root}/features", ["msno"]).select("msno", *UPSERT_COLUMNS)
+    schema = "msno string, " + ", ".join(f"{c} double" for c in UPSERT_COLUMNS)
+    return keyed_table.read_latest(spark, f"{root}/features", ["msno"], schema).select("msno", *UPSERT_COLUMNS)
 
 
 # -- jobs over a table folder ------------------------------------------------

@@ -26,7 +26,17 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int, partition_by: tuple[
     writer.parquet(epoch_path(path, epoch_id))
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def read_versions(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All written versions; with ``schema``, an empty table when no batch has
+    written anything yet (for example a stream over no data)."""
+    if schema is not None and not exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, {EPOCH} bigint")
     return spark.read.parquet(path)
 
 
@@ -37,8 +47,8 @@ def latest(versions: DataFrame, keys: list[str]) -> DataFrame:
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    return latest(read_versions(spark, path), keys)
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    return latest(read_versions(spark, path, schema), keys)
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], out: str) -> DataFrame:

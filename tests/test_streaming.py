@@ -117,3 +117,17 @@ def test_latest_transaction_and_feature_upsert_survive_restart(spark, tmp_path,
     _same(got, H.latest_transaction(tx))
     got = _two_phase(spark, tmp_path / "b", staged, J.start_feature_upsert, J.feature_upsert_table, "transactions")
     _same(got, H.interval_features(tx).select(*got.columns))
+
+
+def test_streams_over_no_data_give_empty_tables(spark, tmp_path):
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    for start, table in [
+        (J.start_usage_totals, J.usage_totals_table),
+        (J.start_daily_activity, J.daily_activity_table),
+        (J.start_windowed_listening, J.windowed_listening_table),
+        (J.start_log_dedup, J.log_dedup_table),
+    ]:
+        root = str(tmp_path / start.__name__)
+        J.run_until_caught_up(start(read_stream_folder(spark, str(empty), "user_logs"), root))
+        assert table(spark, root).count() == 0
