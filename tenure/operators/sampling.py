@@ -19,8 +19,9 @@ TRAIN_FRACTION = 0.7
 
 
 def downsample_majority(df: DataFrame, rate: float = SAMPLE_RATE, label: str = "label") -> DataFrame:
-    """Keep every churner and the non-churners whose draw is below ``rate``."""
-    return df.where((F.col(label) == 1) | (unit_hash(SAMPLE_SALT) < rate))
+    """Keep every churner and the non-churners whose draw is below ``rate``;
+    any other label value is not kept."""
+    return df.where((F.col(label) == 1) | ((F.col(label) == 0) & (unit_hash(SAMPLE_SALT) < rate)))
 
 
 def assign_split(df: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:

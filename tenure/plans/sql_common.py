@@ -170,7 +170,7 @@ feat AS (
 TRAINING_CTES = (
     FEATURE_CTES
     + f""",
-kept AS (SELECT * FROM feat WHERE label = 1 OR {unit_hash('sample:')} < 0.07),
+kept AS (SELECT * FROM feat WHERE label = 1 OR (label = 0 AND {unit_hash('sample:')} < 0.07)),
 slots AS (SELECT k.msno, s.i AS slot, k.features[s.i + 1] AS x FROM kept k CROSS JOIN unnest(range(105)) AS s(i)),
 stats AS (SELECT slot, avg(x) AS m, stddev_samp(x) AS sd FROM slots GROUP BY slot),
 scaled AS (
