@@ -113,7 +113,7 @@ def orphan_ids(df: DataFrame, members: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_ids"),
+        F.count_if(orphan & F.col("msno").isNotNull()).alias("orphan_ids"),
     )
 
 
