@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.sources.workspace import shared_root
+
 MAX_HOT_KEYS = 1000
 ROWS_PER_SPLIT = 2_000_000
 SALT = "_salt"
@@ -39,6 +41,7 @@ def salted_join(
     with that key. The result has the columns of ``rows`` followed by those
     of ``per_key`` other than the key and the count.
     """
+    shared_root(per_key.sparkSession)
     stats = per_key.checkpoint()
     total = stats.select(F.sum(count_col)).scalar()
     hot = F.col(count_col) * F.lit(max_hot_keys) > total
