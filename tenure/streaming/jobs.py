@@ -25,7 +25,7 @@ from tenure.plans.usage_reports import (
     USAGE_TOTALS_SQL,
     WINDOWED_LISTENING_SQL,
 )
-from tenure.sources import workspace
+from tenure.sources import tables, workspace
 from tenure.streaming import keyed_table
 from tenure.streaming.source import read_stream
 
@@ -228,9 +228,30 @@ def feature_upsert_table(spark: SparkSession, root: str) -> DataFrame:
 
 # -- jobs over a table folder ------------------------------------------------
 
+BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+
+
+def _stream_session(spark: SparkSession, data_dir: str, name: str) -> SparkSession:
+    """A child session whose shuffle (and so state-store) partitions match the
+    size of the table streamed: one per 256 MB, never more than the caller's
+    own setting. Stateful queries keep that number for their lifetime, and a
+    few megabytes spread over hundreds of state partitions is mostly overhead.
+    """
+    import math
+
+    path, _ = tables.table_path(spark, data_dir, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(ceiling, math.ceil(size / BYTES_PER_STATE_PARTITION)))))
+    return child
+
 
 def streaming_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into running per-member totals; return the final table."""
+    spark = _stream_session(spark, data_dir, "user_logs")
     root = workspace.fresh_dir(spark, "stream_usage_totals")
     run_until_caught_up(start_usage_totals(read_stream(spark, data_dir, "user_logs"), root))
     return usage_totals_table(spark, root)
@@ -238,6 +259,7 @@ def streaming_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into per-day rows, members and seconds."""
+    spark = _stream_session(spark, data_dir, "user_logs")
     root = workspace.fresh_dir(spark, "stream_daily_activity")
     run_until_caught_up(start_daily_activity(read_stream(spark, data_dir, "user_logs"), root))
     return daily_activity_table(spark, root)
@@ -245,6 +267,7 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_windowed_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into seconds per member per week."""
+    spark = _stream_session(spark, data_dir, "user_logs")
     root = workspace.fresh_dir(spark, "stream_windowed_listening")
     run_until_caught_up(start_windowed_listening(read_stream(spark, data_dir, "user_logs"), root))
     return windowed_listening_table(spark, root)
@@ -252,6 +275,7 @@ def streaming_windowed_listening(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs without re-delivered copies."""
+    spark = _stream_session(spark, data_dir, "user_logs")
     root = workspace.fresh_dir(spark, "stream_log_dedup")
     run_until_caught_up(start_log_dedup(read_stream(spark, data_dir, "user_logs"), root))
     return log_dedup_table(spark, root)
@@ -259,6 +283,7 @@ def streaming_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into a table of each member's newest row."""
+    spark = _stream_session(spark, data_dir, "transactions")
     root = workspace.fresh_dir(spark, "stream_latest_transaction")
     run_until_caught_up(start_latest_transaction(read_stream(spark, data_dir, "transactions"), root))
     return latest_transaction_table(spark, root)
@@ -266,6 +291,7 @@ def streaming_latest_transaction(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and keep the interval-feature table current."""
+    spark = _stream_session(spark, data_dir, "transactions")
     root = workspace.fresh_dir(spark, "feature_upsert")
     run_until_caught_up(start_feature_upsert(read_stream(spark, data_dir, "transactions"), root))
     return feature_upsert_table(spark, root)
