@@ -110,21 +110,32 @@ def usage_quantiles(
     logs: DataFrame, labels: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10000
 ) -> DataFrame:
     """Approximate quantiles of seconds per log row for all rows and for the
-    rows of churners and stayers, from one rollup over the labelled rows."""
-    tagged = logs.select("msno", "total_secs").join(
-        labels.select("msno", "is_churn"), "msno", "left"
-    )
-    q = F.percentile_approx("total_secs", list(qs), accuracy)
-    out = tagged.rollup("is_churn").agg(q.alias("values"), F.grouping("is_churn").alias("g"))
-    group = (
-        F.when(F.col("g") == 1, F.lit("all"))
-        .when(F.col("is_churn") == 1, F.lit("churner"))
-        .when(F.col("is_churn") == 0, F.lit("stayer"))
+    rows of churners and stayers.
+
+    One global aggregate holds three quantile sketches: percentiles ignore
+    NULLs, so each class sketch sees only its own rows and no row is
+    duplicated to serve several groups. Each sketch is merged from per-task
+    partial sketches.
+    """
+    tagged = logs.select("msno", "total_secs").join(labels.select("msno", "is_churn"), "msno", "left")
+    secs = F.col("total_secs")
+    groups = {
+        "all": secs,
+        "churner": F.when(F.col("is_churn") == 1, secs),
+        "stayer": F.when(F.col("is_churn") == 0, secs),
+    }
+    sketches = tagged.agg(
+        *[F.percentile_approx(v, list(qs), accuracy).alias(g) for g, v in groups.items()],
+        *[F.count(v).alias(f"n_{g}") for g, v in groups.items()],
     )
     qarr = F.array(*[F.lit(float(x)) for x in qs])
+    rows = F.array(*[
+        F.struct(F.lit(g).alias("group_name"), F.col(g).alias("values"), F.col(f"n_{g}").alias("n"))
+        for g in groups
+    ])
+    per_group = sketches.select(F.inline(rows)).where(F.col("n") > 0)
     return (
-        out.where(group.isNotNull())
-        .select(group.alias("group_name"), F.arrays_zip(qarr.alias("q"), F.col("values").alias("value")).alias("z"))
+        per_group.select("group_name", F.arrays_zip(qarr.alias("q"), F.col("values").alias("value")).alias("z"))
         .select("group_name", F.explode("z").alias("z"))
         .select("group_name", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
     )
