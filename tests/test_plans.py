@@ -77,3 +77,8 @@ def test_recent_window_scans_logs_once_after_checkpoint(spark, sf001):
     df = usage_reports.recent_usage(spark, sf001)
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1
+
+
+def test_usage_quantiles_do_not_duplicate_rows(spark, sf001):
+    plan = _plan(usage_reports.approx_usage_quantiles(spark, sf001))
+    assert "Expand" not in plan

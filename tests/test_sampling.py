@@ -82,3 +82,27 @@ def test_training_set_standardises_every_slot_of_a_wider_vector(spark):
     stats = ts.select(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(4)]).first()
     assert all(math.isclose(stats[f"m{i}"], 0.0, abs_tol=1e-9) for i in range(4))
     assert ts.where(F.size("features") != 4).count() == 0
+
+
+def test_feature_table_does_not_depend_on_partitioning(spark, sf001):
+    from tenure.operators import features as X
+    from tenure.operators import history as H
+    from tenure.operators import usage as U
+    from tenure.sources import tables
+
+    def build(parts):
+        tx = tables.transactions(spark, sf001).repartition(parts)
+        logs = tables.user_logs(spark, sf001).repartition(parts)
+        return X.churn_feature_table(
+            tables.labels(spark, sf001).repartition(parts),
+            tables.members(spark, sf001).repartition(parts),
+            H.history_features(tx),
+            U.usage_totals(logs),
+        )
+
+    a = {r.msno: r for r in build(1).collect()}
+    b = {r.msno: r for r in build(7).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k].label == b[k].label
+        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(a[k].features, b[k].features))
