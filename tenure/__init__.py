@@ -12,7 +12,9 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks;
 * ``models``     Spark ML stages and model reports;
 * ``plans``      named jobs that read a table folder and return a result;
-* ``streaming``  Structured Streaming versions of the incremental jobs.
+* ``streaming``  Structured Streaming versions of the incremental jobs;
+* ``session``    the settings the jobs are designed for at scale;
+* ``__main__``   ``python -m tenure JOB DATA_DIR`` runs any named job.
 """
 
 __version__ = "0.1.0"
