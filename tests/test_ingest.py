@@ -49,3 +49,19 @@ def test_members_keep_every_row_and_parse_registration(spark, odd_dir, tmp_path)
     typed = ingest.read_typed(spark, out, "members")
     assert typed.count() == raw.count()
     assert dict(typed.dtypes)["registration_date"] == "date"
+
+
+def test_ingest_job_reads_a_csv_folder(spark, tmp_path):
+    from tenure.plans import ingest as ingest_jobs
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # made-up transactions; the second has a date that does not exist
+    (folder / "transactions.csv").write_text(
+        "msno,payment_method_id,payment_plan_days,plan_list_price,actual_amount_paid,"
+        "is_auto_renew,transaction_date,membership_expire_date,is_cancel\n"
+        "m1,41,30,99,99,1,20170101,20170131,0\n"
+        "m2,41,30,99,99,1,20170231,20170301,0\n"
+    )
+    rows = ingest_jobs.ingest_transactions(spark, str(folder)).collect()
+    assert [(r.msno, str(r.transaction_date)) for r in rows] == [("m1", "2017-01-01")]
