@@ -81,18 +81,22 @@ class SpanHashes:
     chance only, about once in 2^60 pairs.
     """
 
+    #: Powers of BASE and of its inverse, kept by each worker.
+    powers = np.ones((2, 1), np.uint64)
+
     def __init__(self, data: np.ndarray):
         n = len(data)
-        powers = np.full(n + 1, BASE, np.uint64)
-        powers[0] = 1
-        self.inverse = np.full(n + 1, BASE_INVERSE, np.uint64)
-        self.inverse[0] = 1
-        np.cumprod(self.inverse, out=self.inverse)
+        if SpanHashes.powers.shape[1] <= n:
+            steps = np.ones((2, max(n + 1, BLOCK_BYTES)), np.uint64)
+            steps[0, 1:], steps[1, 1:] = BASE, BASE_INVERSE
+            SpanHashes.powers = np.cumprod(steps, axis=1)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:n], out=self.sums[1:])
+        np.multiply(data, self.powers[0, :n], out=self.sums[1:])
+        self.sums[1:] += self.powers[0, :n]
+        np.cumsum(self.sums, out=self.sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        return scramble((self.sums[ends] - self.sums[starts]) * self.powers[1, starts])
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
