@@ -8,9 +8,9 @@ A line with words fails one of three kinds of rule:
 * boilerplate: it repeats an earlier line of the text, repeats one word over
   and over, or holds a stock phrase of web pages.
 
-A document is kept if the lines that pass hold at least ``MIN_KEPT`` of its
+A document is kept if the lines that pass hold at least ``MIN_KEPT`` % of its
 words and it passes two whole-text rules: at least ``MIN_WORDS`` words, and at
-most ``MAX_REPEATED`` of them in five-word windows that the text repeats.
+most ``MAX_REPEATED`` % of them in five-word windows that the text repeats.
 
 A null or empty text has no words and is rejected. Every row is judged by
 itself, so repeated rows and ids get a row each and an empty table gives none.
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from tenure.llm.text_blocks import WHITE, SpanHashes, TextBlock, combined, text_blocks
 
 MIN_WORDS = 10
-MAX_REPEATED = 0.20
-MIN_KEPT = 0.50
+#: In per cent of the words.
+MAX_REPEATED = 20
+MIN_KEPT = 50
 WINDOW = 5
 #: A line without closing punctuation passes from this many words on.
 WRAPPED_LINE_WORDS = 8
@@ -151,14 +152,33 @@ def judge_block(block: TextBlock, with_text: bool) -> pa.RecordBatch:
     )
 
 
+def passes(judged: pa.RecordBatch) -> pa.Array:
+    """The verdict on each row of ``judge_block``."""
+    n_words, repeated, clean = (judged.column(name).to_numpy() for name in ("n_words", "n_repeat_words", "n_clean_words"))
+    return pa.array((n_words >= MIN_WORDS) & (100 * repeated <= MAX_REPEATED * n_words) & (100 * clean >= MIN_KEPT * n_words))
+
+
 def judge_documents(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """One row for each document: its measures, the verdict ``kept`` and, if
     asked for, ``clean_text``, its lines that passed."""
     judged = docs.select("doc_id", "text").mapInArrow(
         lambda batches: (judge_block(b, with_text) for b in text_blocks(batches)), RESULT
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MAX_REPEATED) * F.col("n_words"))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & (F.col("n_clean_words") >= MIN_KEPT * F.col("n_words"))})
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+    return judged.withColumns({"base_failed": failed, "kept": ~failed & (100 * F.col("n_clean_words") >= MIN_KEPT * F.col("n_words"))})
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns, without failing lines."""
+    names = docs.columns
+
+    def cleaned(batches):
+        for block in text_blocks(batches):
+            judged = judge_block(block, with_text=True)
+            rows = block.rows.set_column(names.index("text"), "text", judged.column("clean_text"))
+            yield rows.filter(passes(judged))
+
+    return docs.mapInArrow(cleaned, docs.schema)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
