@@ -27,7 +27,8 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.clean_documents(with_ids(docs))
+    cleaned = quality_rules.clean_documents(with_ids(docs))
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
