@@ -38,8 +38,7 @@ BLOCK = 256
 PACKED_SHARE = 0.9
 #: A worker keeps the ids of so many pieces of text; it encodes others again
 #: in each block that holds them.
-KNOWN_PIECES = 1_500_000
-TEXT_BYTES = 4 << 20
+KNOWN_PIECES = 400_000
 
 ROW = (
     "first_in_part long, n_ids long, doc_ids array<long>, doc_bounds array<int>, "
@@ -207,7 +206,7 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int) -> I
     opened, written = tokenizer.value, 0
     encoder = opened.get("encoder") or Encoder(opened["json"])
     opened["encoder"] = encoder
-    for block in text_blocks(batches, block_bytes=TEXT_BYTES):
+    for block in text_blocks(batches):
         ids, bounds = encoder.encode(block)
         ids = np.insert(ids, bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
