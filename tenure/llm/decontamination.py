@@ -1,6 +1,6 @@
 """Find benchmark text in a corpus through a positional inverted index.
 
-The index is stored in segments of about ``SEGMENT_WORDS`` words of whole
+The index is stored in segments of about ``SEGMENT_BYTES`` of whole
 documents. A segment lists its distinct terms and, for each, the positions at
 which it occurs, in order. A search takes windows of consecutive benchmark
 words. In each segment it starts from the positions of a window's rarest term,
@@ -30,7 +30,7 @@ from tenure.sources.workspace import fresh_dir
 
 WINDOW = 10
 SLACK = 2
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Windows are sent to the tasks in blocks of benchmark items with so much text.
 ITEM_BYTES = 1 << 20
 
