@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, PCA, StringIndexer, StringIndexerModel, VectorIndexer
+from pyspark.ml.feature import IndexToString, PCA, StringIndexerModel, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +66,14 @@ def test_rows(df: DataFrame) -> DataFrame:
 
 
 def fit_label_indexer(train: DataFrame) -> StringIndexerModel:
-    """Label -> index, most frequent first; equal counts go by label text."""
-    return StringIndexer(
-        inputCol="label", outputCol="indexedLabel", stringOrderType="frequencyDesc", handleInvalid="keep"
-    ).fit(train)
+    """Label -> index, most frequent first; equal counts go by label text.
+
+    Both labels get an index even if the rows hold one only, so that trees are
+    always fitted as two-class models.
+    """
+    counts = {str(row["label"]): row["count"] for row in train.groupBy("label").count().collect()}
+    labels = sorted(("0.0", "1.0"), key=lambda label: (-counts.get(label, 0), label))
+    return StringIndexerModel.from_labels(labels, inputCol="label", outputCol="indexedLabel")
 
 
 @dataclass
@@ -86,14 +90,12 @@ class TreeModel:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``predicted`` (decoded 0.0/1.0) and ``probability_churn``."""
         out = self.pipeline.transform(df)
-        churn_index = self.labels.index("1.0") if "1.0" in self.labels else None
-        stay_index = self.labels.index("0.0") if "0.0" in self.labels else None
         prob = vector_to_array("probability")
-        p_churn = prob[churn_index] if churn_index is not None else F.lit(0.0)
-        p_stay = prob[stay_index] if stay_index is not None else F.lit(0.0)
-        return out.withColumn("probability_churn", p_churn).withColumn(
-            "predicted", F.col("predictedLabel").cast("double")
-        ).withColumn("probability_stay", p_stay)
+        return out.withColumns({
+            "probability_churn": prob[self.labels.index("1.0")],
+            "probability_stay": prob[self.labels.index("0.0")],
+            "predicted": F.col("predictedLabel").cast("double"),
+        })
 
 
 def fit_tree_pipeline(

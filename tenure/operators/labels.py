@@ -7,63 +7,37 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenure.operators.history import LONG_HISTORY, ORDER_FIELDS, long_histories, member_histories
+from tenure.operators.history import ORDER_FIELDS, dated
 
 CUTOFF = dt.date(2017, 2, 28)
 GRACE_DAYS = 30
 
 
-def churn_labels(
-    tx: DataFrame, cutoff: dt.date = CUTOFF, grace: int = GRACE_DAYS, limit: int = LONG_HISTORY
-) -> DataFrame:
+def churn_labels(tx: DataFrame, cutoff: dt.date = CUTOFF, grace: int = GRACE_DAYS) -> DataFrame:
     """Label each member from its own history.
 
     The anchor is the newest history row dated on or before ``cutoff``. The
     member stayed (0) when a non-cancel transaction follows the anchor no
     later than its expiry plus ``grace`` days; otherwise, or when the expiry
     is not a real date, it churned (1). Members with no row up to the cut-off
-    get no label. Histories within ``limit`` rows are labelled from their
-    arrays after one shuffle; longer ones by an aggregate and a join to their
-    anchor, so no history is collected.
+    get no label.
+
+    Rows that follow the anchor are those after the cut-off, so the earliest
+    of them decides, and one aggregate finds both.
     """
-    h = member_histories(tx, limit)
-    anchor = F.try_element_at(
-        F.filter("history", lambda x: x["transaction_date"] <= F.lit(cutoff)), F.lit(1)
-    )
-    h = h.withColumn("anchor", anchor).where(F.col("anchor").isNotNull())
-    renewed = F.exists(
-        "history",
-        lambda x: (x["is_cancel"] == 0)
-        & (x["transaction_date"] > F.col("anchor.transaction_date"))
-        & (x["transaction_date"] <= F.date_add(F.col("anchor.membership_expire_date"), grace)),
-    )
-    short = h.select(
-        "msno",
-        F.col("anchor.transaction_date").alias("anchor_date"),
-        F.col("anchor.membership_expire_date").alias("expire_date"),
-        F.when(F.coalesce(renewed, F.lit(False)), F.lit(0)).otherwise(F.lit(1)).alias("is_churn"),
-    )
-    rows = long_histories(tx, limit)
-    anchors = (
-        rows.where(F.col("transaction_date") <= F.lit(cutoff))
+    before = F.col("transaction_date") <= F.lit(cutoff)
+    return (
+        dated(tx)
         .groupBy("msno")
-        .agg(F.max(F.struct(*ORDER_FIELDS)).alias("a"))
+        .agg(
+            F.max(F.when(before, F.struct(*ORDER_FIELDS))).alias("anchor"),
+            F.min(F.when(~before & (F.col("is_cancel") == 0), F.col("transaction_date"))).alias("renewed"),
+        )
+        .where(F.col("anchor").isNotNull())
         .select(
             "msno",
-            F.col("a.transaction_date").alias("anchor_date"),
-            F.col("a.membership_expire_date").alias("expire_date"),
+            F.col("anchor.transaction_date").alias("anchor_date"),
+            F.col("anchor.membership_expire_date").alias("expire_date"),
+            F.when(F.col("renewed") <= F.date_add(F.col("anchor.membership_expire_date"), grace), 0).otherwise(1).alias("is_churn"),
         )
     )
-    follows = (
-        (F.col("is_cancel") == 0)
-        & (F.col("transaction_date") > F.col("anchor_date"))
-        & (F.col("transaction_date") <= F.date_add(F.col("expire_date"), grace))
-    )
-    long = (
-        rows.select("msno", "is_cancel", "transaction_date")
-        .join(anchors, "msno")
-        .groupBy("msno", "anchor_date", "expire_date")
-        .agg(F.max(F.coalesce(follows, F.lit(False)).cast("int")).alias("_renewed"))
-        .select("msno", "anchor_date", "expire_date", (1 - F.col("_renewed")).alias("is_churn"))
-    )
-    return short.unionByName(long)

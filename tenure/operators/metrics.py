@@ -77,6 +77,13 @@ def error_by_class(scored: DataFrame, predicted: str = "predicted", label: str =
 
 
 def split_errors(scored: DataFrame, predicted: str = "predicted", label: str = "label") -> DataFrame:
-    """Rows and error per split."""
+    """Rows and error of the 'train' and the 'test' split; an empty split has
+    no rows and a NULL error."""
     wrong = (F.col(predicted) != F.col(label)).cast("double")
-    return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(wrong).alias("error"))
+    parts = []
+    for split in ("train", "test"):
+        inside = F.col("split") == split
+        parts.append(F.struct(
+            F.lit(split).alias("split"), F.count_if(inside).alias("rows"), F.avg(F.when(inside, wrong)).alias("error")
+        ))
+    return scored.agg(F.array(*parts).alias("parts")).select(F.inline("parts"))

@@ -8,16 +8,12 @@ at the end. Fitted models, weights and tree rules are saved with the run.
 
 from __future__ import annotations
 
-
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenure.functions.hashing import unit_hash
 from tenure.models import churn_models as CM
 from tenure.models.tree_rules import leaf_rules
 from tenure.operators import features as X
@@ -138,33 +134,27 @@ def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str, depths=(3, 5, 7, 10), folds: int = 3) -> DataFrame:
-    """Three-fold cross-validated error of the tree per candidate depth; the
-    errors are NULL when the training split is too small to fold (the
-    smallest depth is then chosen)."""
+    """Cross-validated error of the tree per candidate depth; the smallest
+    depth with the least error is chosen.
+
+    A hash of the member id assigns the folds. The mean is over the folds that
+    have both a training and a test part, and NULL if there are none.
+    """
     df = modelling_frame(spark, data_dir)
-    train = CM.train_rows(df)
-    schema = "max_depth int, mean_error double, chosen boolean"
-    if train.count() < 2 * folds:
-        # too few rows to give every fold a training and a test part
-        df.unpersist()
-        return spark.createDataFrame([(d, None, d == min(depths)) for d in depths], schema)
-    label_indexer = CM.fit_label_indexer(train)
-    indexed = label_indexer.transform(train)
-    dt = CM.decision_tree().setLabelCol("indexedLabel").setFeaturesCol("indexedFeatures")
-    pipe = Pipeline(stages=[
-        VectorIndexer(inputCol="vec", outputCol="indexedFeatures", maxCategories=CM.TREE_MAX_CATEGORIES, handleInvalid="keep"),
-        dt,
-    ])
-    grid = ParamGridBuilder().addGrid(dt.maxDepth, list(depths)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="indexedLabel", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(
-        estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=CM.SEED, parallelism=4
-    )
-    fitted = cv.fit(indexed)
-    errors = [(int(d), 1.0 - float(m)) for d, m in zip(depths, fitted.avgMetrics)]
-    best = min(errors, key=lambda e: (e[1], e[0]))[0]
+    train = CM.train_rows(df).withColumn("fold", F.floor(unit_hash("fold:") * folds))
+    held = {row["fold"] for row in train.groupBy("fold").count().collect()}
+    usable = sorted(held) if len(held) > 1 else []
+
+    def fold_error(depth: int, fold: int) -> float:
+        model = CM.fit_decision_tree(train.where(F.col("fold") != fold), depth)
+        wrong = (F.col("predicted") != F.col("label")).cast("double")
+        return model.transform(train.where(F.col("fold") == fold)).agg(F.avg(wrong)).first()[0]
+
+    found = _parallel([lambda d=d, f=f: fold_error(d, f) for d in depths for f in usable], workers=4)
+    errors = [(d, sum(found[i * len(usable) : (i + 1) * len(usable)]) / len(usable) if usable else None) for i, d in enumerate(depths)]
+    best = min(errors, key=lambda e: (e[1] is None, e[1], e[0]) if usable else e[0])[0]
     df.unpersist()
-    return spark.createDataFrame([(d, e, d == best) for d, e in errors], schema)
+    return spark.createDataFrame([(d, e, d == best) for d, e in errors], "max_depth int, mean_error double, chosen boolean")
 
 
 def logistic_regression_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,6 @@ def test_lapses_agree(tx):
     _close(H.suspension_length(tx, limit=1), H.suspension_length(tx), ["msno"])
 
 
-def test_churn_labels_agree(tx):
-    _same(L.churn_labels(tx, limit=1), L.churn_labels(tx))
-
-
 def test_long_path_is_taken(spark):
     tx = worked_histories.transactions(spark)
     assert H.member_histories(tx, limit=1).count() == 1
