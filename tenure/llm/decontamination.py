@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm.text_blocks import LOWER, SpanHashes, TextBlock, combined, text_blocks
+from tenure.llm.text_blocks import LOWER, SpanHashes, TextBlock, runs, text_blocks
 from tenure.sources.workspace import fresh_dir
 
 WINDOW = 10
@@ -182,8 +182,7 @@ def _search_segments(batches: Iterator[pa.RecordBatch], searched, slack: int, ev
                 doc = np.searchsorted(segment.doc_bounds, start + windows.shape[1] // 2, side="right") - 1
                 near_pairs.append(np.column_stack([doc, items[window]]))
                 exact_pairs.append(near_pairs[-1][exact])
-            hit = np.concatenate([[0], np.cumsum(covered)[:-1] > 0, [0]]).astype(np.int8)
-            hit_from, hit_to = np.flatnonzero(np.diff(hit) == 1), np.flatnonzero(np.diff(hit) == -1)
+            hit_from, hit_to = runs(np.cumsum(covered)[:-1] > 0, segment.doc_bounds)
             of = np.searchsorted(segment.doc_bounds, hit_from, side="right") - 1
             exact_pairs, near_pairs = (np.unique(np.concatenate(x), axis=0) for x in (exact_pairs, near_pairs))
             found = pa.RecordBatch.from_arrays(

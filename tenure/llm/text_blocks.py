@@ -46,16 +46,20 @@ class TextBlock:
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the maximal runs of flagged bytes; no run
-        crosses from one text into the next."""
-        first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        cuts = self.bounds[:-1][self.bounds[:-1] < len(inside)]
-        first[cuts] = inside[cuts]
-        cuts = cuts[cuts > 0] - 1
-        last[cuts] = inside[cuts]
-        return np.flatnonzero(first), np.flatnonzero(last) + 1
+        return runs(inside, self.bounds)
+
+
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of flagged places; no run crosses
+    from one of the parts that ``bounds`` marks into the next."""
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    cuts = bounds[:-1][bounds[:-1] < len(inside)]
+    first[cuts] = inside[cuts]
+    cuts = cuts[cuts > 0] - 1
+    last[cuts] = inside[cuts]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
