@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: So many rows at a time are copied out of a record batch.
+SLICE_ROWS = 1024
 #: An odd multiplier for polynomial hashes modulo 2^64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -64,10 +66,9 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut record batches into blocks; a null text counts as empty."""
-    for batch in batches:
+    slices = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS))
+    for batch in slices:
         texts = batch.column(column).cast(pa.large_string()).fill_null("")
-        if not len(texts):
-            continue
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(content or b"", np.uint8)
