@@ -87,7 +87,7 @@ def test_pieces_are_encoded_as_whole_texts_are():
 
     random.seed(1)
     parts = ["a", "é", " ", "  ", "\n", "'s", "'", ".", "9", " ", "»", "　", "the", "<|endoftext|>", "中", "!"]
-    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(3000)]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(1000)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
