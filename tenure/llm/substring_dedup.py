@@ -31,12 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.llm.shared_tables import stored
-from tenure.llm.text_blocks import SpanHashes, TextBlock, combined, runs, text_blocks
+from tenure.llm.text_blocks import SpanHashes, combined, runs, text_blocks
 
 LENGTH = 200
 GRAM = 80
 CELL = 20
 CROWDED = 1000
+#: Bytes of text, and rows of surroundings, that a task works on at a time.
+SMALL_BLOCK = 1 << 18
+SMALL_ROWS = 2000
 #: A string of LENGTH bytes around a gram has so many whole cells, the gram being one.
 WHOLE_CELLS = (LENGTH - GRAM) // CELL
 #: An anchor is ``at`` in the text that ``name`` and ``n_bytes`` tell.
@@ -125,13 +128,15 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if done < width else values
 
 
-def _names(block: TextBlock, hashes: SpanHashes) -> np.ndarray:
-    return hashes(block.bounds[:-1], block.bounds[1:]).view(np.int64)
+def _named(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(
+        *columns, "text", F.xxhash64("text").alias("name"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes")
+    )
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     starts = LENGTH - GRAM + 1
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=SMALL_BLOCK):
         if len(block.data) < LENGTH:
             continue
         hashes = SpanHashes(block.data)
@@ -150,8 +155,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         high = np.minimum(at + LENGTH, block.bounds[text + 1])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(_names(block, hashes)[text]),
-                pa.array(np.diff(block.bounds)[text].astype(np.int32)),
+                block.rows.column("name").take(pa.array(text)),
+                block.rows.column("n_bytes").take(pa.array(text)),
                 pa.array((at - block.bounds[text]).astype(np.int32)),
                 pa.array(grams[at].view(np.int64)),
                 pa.array(combined(hashes(low, high), at - low, high - at).view(np.int64)),
@@ -160,36 +165,28 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _named_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        names = _names(block, SpanHashes(block.data))
-        sizes = np.diff(block.bounds).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [*block.rows.columns, pa.array(names), pa.array(sizes)], names=[*block.rows.schema.names, "name", "n_bytes"]
-        )
-
-
 def _cut_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The surroundings of the anchors listed with each text."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            text = batch.column("text")[row].as_py().encode()
-            wanted = batch.column("wanted")[row].values
-            at = wanted.field("at").to_numpy()
-            low, high = np.maximum(at - LENGTH + GRAM, 0), np.minimum(at + LENGTH, len(text))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    wanted.field("gram"),
-                    wanted.field("around"),
-                    wanted.field("gram"),
-                    wanted.field("around"),
-                    pa.array((at - low).astype(np.int32)),
-                    pa.array(np.zeros(len(at), np.int32)),
-                    pa.array((high - low - LENGTH).astype(np.int32)),
-                    pa.array([text[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary()),
-                ],
-                names=[field.split()[0] for field in BODIES.split(", ")],
-            )
+    for block in text_blocks(batches, block_bytes=SMALL_BLOCK):
+        lists = block.rows.column("wanted")
+        text = np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
+        wanted = lists.flatten()
+        at = wanted.field("at").to_numpy() + block.bounds[text]
+        low, high = np.maximum(at - LENGTH + GRAM, block.bounds[text]), np.minimum(at + LENGTH, block.bounds[text + 1])
+        data, gram, around = block.data.tobytes(), wanted.field("gram"), wanted.field("around")
+        yield pa.RecordBatch.from_arrays(
+            [
+                gram,
+                around,
+                gram,
+                around,
+                pa.array((at - low).astype(np.int32)),
+                pa.array(np.zeros(len(at), np.int32)),
+                pa.array((high - low - LENGTH).astype(np.int32)),
+                pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary()),
+            ],
+            names=[field.split()[0] for field in BODIES.split(", ")],
+        )
 
 
 def _ints(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -229,7 +226,7 @@ def _split(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut rows sorted by key into batches that share no key."""
     rest = None
-    for batch in batches:
+    for batch in (batch.slice(at, SMALL_ROWS) for batch in batches for at in range(0, batch.num_rows, SMALL_ROWS)):
         rest = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
         keys = rest.column("key").to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
@@ -243,7 +240,7 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of all bodies, cell by cell, and compare the strings
     that start in neighbours."""
-    for batch in _whole_keys(batch for batch in batches if batch.num_rows):
+    for batch in _whole_keys(batches):
         hashes, base = _joined(batch)
         lead, first, last = _ints(batch, "lead", "first", "last")
         keys = batch.column("key").to_numpy().view(np.uint64)
@@ -326,7 +323,7 @@ def _sorted_repeats(spark: SparkSession, bodies: DataFrame, crowded: int) -> Dat
 def repeated_spans(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``name, n_bytes, spans``: for each text with repeated strings, the bytes
     they cover. Spans may overlap."""
-    anchors = docs.select("text").mapInArrow(_anchors, ANCHORS)
+    anchors = _named(docs).where(F.col("n_bytes") >= LENGTH).mapInArrow(_anchors, ANCHORS)
     repeated = anchors.groupBy("gram").count().where("count > 1").select("gram")
     located = stored(spark, anchors.join(repeated, "gram", "left_semi").distinct(), "anchors")
     surroundings = stored(spark, located.groupBy("gram", "around").agg(
@@ -336,8 +333,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED)
     wanted = surroundings.join(different, "gram", "left_semi").groupBy("place.name", "place.n_bytes").agg(
         F.collect_list(F.struct("place.at", "gram", "around")).alias("wanted")
     )
-    texts = docs.select("text").where(F.octet_length("text") >= LENGTH).mapInArrow(_named_texts, "text string, name long, n_bytes int")
-    texts = texts.groupBy("name", "n_bytes").agg(F.min("text").alias("text"))
+    texts = _named(docs).where(F.col("n_bytes") >= LENGTH).groupBy("name", "n_bytes").agg(F.min("text").alias("text"))
     bodies = stored(spark, texts.join(wanted, ["name", "n_bytes"]).select("text", "wanted").mapInArrow(_cut_bodies, BODIES), "surrounding-text")
 
     low = F.greatest(F.col("at") - (LENGTH - GRAM), F.lit(0))
@@ -351,7 +347,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=SMALL_BLOCK):
         spans = block.rows.column("spans")
         text = np.repeat(np.arange(len(block)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         flat = spans.flatten()
@@ -382,7 +378,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED)
     """``doc_id, n_bytes, n_removed, n_spans, kept``: the bytes left of each
     document. They may begin or end inside a character."""
     spans = repeated_spans(spark, docs, crowded)
-    named = docs.select("doc_id", "text").mapInArrow(_named_texts, "doc_id long, text string, name long, n_bytes int")
+    named = _named(docs, "doc_id")
     copies = named.select("name", "n_bytes").groupBy("name", "n_bytes").count().where("count > 1")
     known = stored(spark, spans.join(copies, ["name", "n_bytes"], "full").select(
         "name", "n_bytes", "spans", F.col("count").isNotNull().alias("copied")
