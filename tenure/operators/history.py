@@ -5,23 +5,23 @@ first, in one total order: transaction date, expiry date (unparseable last),
 cancel flag, auto-renew flag, payment method, plan days and list price, all
 descending. Rows equal in all of these are interchangeable copies.
 
-The walks over a history are sequential (each step depends on the anchor the
-previous step left). Histories up to ``LONG_HISTORY`` rows (all of them under
-the usual one payment per plan period) run on one array per member as JVM
-array expressions after a single shuffle on ``msno``. Longer histories, say a
-member holding a large share of all rows, are never collected: they are
-streamed through a per-partition fold (:mod:`tenure.operators.long_history`)
-that holds only the current anchors. Listening logs never take either path.
+The walks over a history are sequential: each step depends on the anchor the
+previous step left. Rows with the same dates and flags lie next to each other
+and take the same step, so they are counted first and walked as one group. A
+member then has at most as many groups as there are pairs of dates and flags,
+however many rows it holds, and the count combines on the map side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.dates import days_between, parse_ymd
 from tenure.functions.flags import is_renewal, is_suspension
-from tenure.operators import long_history
 
 # Sort keys of the history order, all descending.
 ORDER_FIELDS = (
@@ -34,6 +34,12 @@ ORDER_FIELDS = (
     "plan_list_price",
 )
 
+# What a step of a walk depends on, and the rest.
+STEP_FIELDS, PAYMENT_FIELDS = ORDER_FIELDS[:4], ORDER_FIELDS[4:]
+
+# Repeated values are written out in pieces of this many rows.
+PIECE = 10_000
+
 LATEST_COLUMNS = (
     "msno",
     "payment_method_id",
@@ -102,40 +108,34 @@ def classify_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-LONG_HISTORY = 1000
-
-
-def sized(tx: DataFrame) -> DataFrame:
-    """Dated transactions with ``_n``, the length of the member's history.
-
-    A window count needs one shuffle on ``msno`` and buffers a member's rows
-    in a spillable buffer; the arrays below are built only for members at or
-    under the limit, which then need no further shuffle.
-    """
-    return dated(tx).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("msno")))
-
-
-def member_histories(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
-    """One row per member with at most ``limit`` rows, with ``history``: its
-    rows as structs, newest first. Longer histories are walked by
-    :mod:`tenure.operators.long_history` instead.
+def member_histories(tx: DataFrame) -> DataFrame:
+    """One row per member: ``history``, its groups of equal steps with their
+    number of rows ``n``, newest first, and ``newest``, its first row.
 
     Sorting structs descending compares their fields in the history order,
     and a NULL expiry sorts below any date, so the array is in history order.
     """
-    rows = F.collect_list(F.struct(*ORDER_FIELDS))
-    short = sized(tx).where(F.col("_n") <= limit)
-    return short.groupBy("msno").agg(F.sort_array(rows, asc=False).alias("history"))
+    groups = dated(tx).groupBy("msno", *STEP_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct(*PAYMENT_FIELDS)).alias("payment")
+    )
+    return groups.groupBy("msno").agg(
+        F.sort_array(F.collect_list(F.struct(*STEP_FIELDS, "n")), asc=False).alias("history"),
+        F.max(F.struct(*STEP_FIELDS, "payment")).alias("newest"),
+    )
 
 
-def long_histories(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
-    """Dated rows of the members with more than ``limit`` rows."""
-    return sized(tx).where(F.col("_n") > limit).drop("_n")
+@dataclass(frozen=True)
+class Series:
+    """Day counts that a walk to older rows emits.
 
+    The newest row is the first anchor. An older row ``x`` that ``moves`` the
+    anchor emits ``days(x, anchor date)``, unless that is below ``least``, and
+    becomes the anchor.
+    """
 
-def _long_walks(tx: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    gaps = long_history.walks(long_histories(tx, limit), history_order())
-    return gaps, long_history.members(gaps)
+    days: Callable[[Column, Column], Column]
+    moves: Callable[[Column, Column], Column]
+    least: int
 
 
 def _renewal(x: Column) -> Column:
@@ -146,158 +146,154 @@ def _suspension(x: Column) -> Column:
     return (x["is_auto_renew"] == 0) | (x["is_cancel"] == 1)
 
 
-def anchored_gaps(history: Column, predicate) -> Column:
-    """Days between successive anchors: the newest row is the first anchor,
-    and every older row matching ``predicate`` emits its distance to the
-    current anchor and becomes the anchor."""
-    kept = F.filter(history, lambda x, i: (i == 0) | predicate(x))
-    n = F.size(kept) - 1
-    return F.zip_with(
-        F.slice(kept, 1, n),
-        F.slice(kept, 2, n),
-        lambda a, b: days_between(a["transaction_date"], b["transaction_date"]),
-    )
+def _since(x: Column, anchor: Column) -> Column:
+    return days_between(anchor, x["transaction_date"])
 
 
-def renewal_gap_days(history: Column) -> Column:
-    return anchored_gaps(history, _renewal)
+SERIES = {
+    # days between successive renewals, and between successive suspensions
+    "renewal": Series(_since, lambda x, days: _renewal(x), 0),
+    "suspension": Series(_since, lambda x, days: _suspension(x), 0),
+    # days still left on a renewal when the anchor transaction was made; a
+    # renewal that had run out by then is passed over
+    "early_renewal": Series(
+        lambda x, anchor: days_between(x["membership_expire_date"], anchor), lambda x, days: _renewal(x) & (days > 0), 1
+    ),
+}
 
+# Days without a membership between an expiry and the next transaction.
+LAPSES = Series(
+    lambda x, anchor: F.coalesce(days_between(anchor, x["membership_expire_date"]), F.lit(0)), lambda x, days: F.lit(True), 1
+)
 
-def suspension_gap_days(history: Column) -> Column:
-    return anchored_gaps(history, _suspension)
+INTERVAL_COLUMNS = [f"{s}_{stat}" for s in SERIES for stat in ("last", "mean", "spread", "std")]
 
 
-def early_renewal_day_list(history: Column) -> Column:
-    """Days still left on an older renewal when the anchor transaction was made.
+def _walked(series: Series, start: Column, add: Callable[..., Column]) -> Column:
+    """Fold ``history`` into a total that begins as ``start``.
 
-    Walking to older rows, a renewal whose expiry lies ``d > 0`` days after the
-    anchor's transaction date emits ``d`` and becomes the anchor; otherwise it
-    is skipped and the anchor stays, which makes this a fold rather than a lag.
+    The first copy of a row in a group meets the anchor of an older step, all
+    further copies meet the first. ``add(total, days, once, again, more)``
+    takes in ``days`` (``once`` is 1, or 0 if nothing is emitted) and ``more``
+    times ``again``.
     """
-    first = F.element_at(history, 1)
-    init = F.struct(
-        first["transaction_date"].alias("anchor"),
-        F.array().cast("array<int>").alias("days"),
-    )
-
-    def step(acc, x):
-        d = days_between(x["membership_expire_date"], acc["anchor"])
-        moved = F.struct(
-            x["transaction_date"].alias("anchor"),
-            F.concat(acc["days"], F.array(d)).alias("days"),
+    first = F.element_at("history", 1)
+    # the newest row is the anchor, only its further copies are walked
+    others = F.filter(F.transform("history", lambda x, i: x.withField("n", x["n"] - (i == 0).cast("bigint"))), lambda x: x["n"] > 0)
+
+    def step(acc: Column, x: Column) -> Column:
+        days, again = series.days(x, acc["anchor"]), series.days(x, x["transaction_date"])
+        once = F.when(days >= series.least, F.lit(1)).otherwise(0).cast("bigint")
+        more = F.when(again >= series.least, x["n"] - 1).otherwise(0)
+        moved = F.struct(x["transaction_date"].alias("anchor"), add(acc["total"], days, once, again, more).alias("total"))
+        return F.when(series.moves(x, days), moved).otherwise(acc)
+
+    init = F.struct(first["transaction_date"].alias("anchor"), start.alias("total"))
+    return F.aggregate(others, init, step, lambda acc: acc["total"])
+
+
+def _moments(series: Series) -> Column:
+    """The newest value of a series, and the number, sum and sum of squares of all."""
+
+    def add(total, days, once, again, more):
+        newest = F.when(once > 0, days).when(more > 0, again)
+        return F.struct(
+            F.coalesce(total["last"], newest).alias("last"),
+            (total["n"] + once + more).alias("n"),
+            (total["sum"] + days * once + again * more).alias("sum"),
+            (total["squares"] + days.cast("double") * days * once + again.cast("double") * again * more).alias("squares"),
         )
-        return F.when(_renewal(x) & (d > 0), moved).otherwise(acc)
-
-    return F.aggregate(F.slice(history, 2, F.size(history) - 1), init, step, lambda acc: acc["days"])
 
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(F.lit(None).cast("int").alias("last"), zero.alias("n"), zero.alias("sum"), F.lit(0.0).alias("squares"))
+    return _walked(series, start, add)
 
-def lapse_day_list(history: Column) -> Column:
-    """For each row and its older neighbour: this transaction date minus the
-    neighbour's expiry, NULL when that expiry is unparseable."""
-    n = F.size(history) - 1
-    return F.zip_with(
-        F.slice(history, 1, n),
-        F.slice(history, 2, n),
-        lambda a, b: days_between(a["transaction_date"], b["membership_expire_date"]),
-    )
 
+def _runs(series: Series) -> Column:
+    """The values of a series, newest first, as runs of ``copies`` equal
+    ``days``; ``before`` counts the values of earlier runs."""
 
-SERIES = {
-    "renewal": renewal_gap_days,
-    "suspension": suspension_gap_days,
-    "early_renewal": early_renewal_day_list,
-}
+    def run(before, days, copies):
+        return F.struct(before.alias("before"), days.alias("days"), copies.alias("copies"))
 
-INTERVAL_COLUMNS = [f"{s}_{stat}" for s in SERIES for stat in ("last", "mean", "spread", "std")]
+    def add(total, days, once, again, more):
+        made = F.array(run(total["n"], days, once), run(total["n"] + once, again, more))
+        return F.struct(
+            (total["n"] + once + more).alias("n"), F.concat(total["runs"], F.filter(made, lambda r: r["copies"] > 0)).alias("runs")
+        )
 
+    empty = F.array().cast("array<struct<before:bigint,days:int,copies:bigint>>")
+    return _walked(series, F.struct(F.lit(0).cast("bigint").alias("n"), empty.alias("runs")), add)["runs"]
 
-def _array_mean(values: Column) -> Column:
-    n = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda a, x: a + x.cast("double"))
-    return F.when(n > 0, total / n).otherwise(F.lit(0.0))
 
+def _mean(total: Column) -> Column:
+    return F.when(total["n"] > 0, total["sum"] / total["n"]).otherwise(F.lit(0.0))
 
-def with_interval_columns(histories: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Add the last value, mean, spread (square root of the mean) and
-    population deviation of each gap series; all 0 for an empty series.
 
-    Each series array is built once and its mean once, in separate
-    projections, so the deviation reads the mean instead of recomputing it
-    for every element.
-    """
-    keep = keep if keep is not None else [c for c in histories.columns if c != "history"]
-    arrays = histories.select(*keep, *[fn(F.col("history")).alias(f"_{s}") for s, fn in SERIES.items()])
-    means = arrays.select("*", *[_array_mean(F.col(f"_{s}")).alias(f"_{s}_mean") for s in SERIES])
+def with_interval_columns(histories: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the last value, mean, spread (square root of the mean) and
+    population deviation of each gap series; all 0 for an empty series."""
+    totals = histories.select(*keep, *[_moments(series).alias(f"_{s}") for s, series in SERIES.items()])
     out = []
     for s in SERIES:
-        values, mean = F.col(f"_{s}"), F.col(f"_{s}_mean")
-        n = F.size(values)
-        sq = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x.cast("double") - mean) * (x.cast("double") - mean))
+        total = F.col(f"_{s}")
+        n, mean = total["n"].cast("double"), _mean(total)
+        # whole numbers up to here, so equal values have no deviation
+        scaled = n * total["squares"] - total["sum"].cast("double") * total["sum"]
         out += [
-            F.coalesce(F.try_element_at(values, F.lit(1)).cast("double"), F.lit(0.0)).alias(f"{s}_last"),
+            F.coalesce(total["last"].cast("double"), F.lit(0.0)).alias(f"{s}_last"),
             mean.alias(f"{s}_mean"),
             F.sqrt(mean).alias(f"{s}_spread"),
-            F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0)).alias(f"{s}_std"),
+            F.when(n > 0, F.sqrt(F.greatest(scaled, F.lit(0.0))) / n).otherwise(F.lit(0.0)).alias(f"{s}_std"),
         ]
-    return means.select(*keep, *out)
+    return totals.select(*keep, *out)
 
 
-def interval_features(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+def interval_features(tx: DataFrame) -> DataFrame:
     """Nine interval summaries (plus the population deviation of each series)
     for every member with a history; members without gaps get zeros."""
-    short = with_interval_columns(member_histories(tx, limit), ["msno"])
-    gaps, members = _long_walks(tx, limit)
-    return short.unionByName(long_history.summaries(gaps, members))
-
-
-def history_features(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
-    """Latest row and interval summaries of each member; histories within the
-    limit need a single shuffle."""
-    h = member_histories(tx, limit)
-    newest = F.element_at(F.col("history"), 1)
-    latest = h.select("msno", "history", *[newest[c].alias(c) for c in LATEST_COLUMNS[1:]])
-    short = with_interval_columns(latest, list(LATEST_COLUMNS))
-    gaps, members = _long_walks(tx, limit)
-    long = long_history.newest_rows(gaps).join(long_history.summaries(gaps, members), "msno")
-    return short.unionByName(long.select(*short.columns))
-
-
-def _explode_series(tx: DataFrame, series, name: str, value_name: str, limit: int) -> DataFrame:
-    h = member_histories(tx, limit)
-    short = h.select("msno", F.posexplode(series(F.col("history"))).alias("pos", value_name)).select(
-        "msno", (F.col("pos") + 1).cast("int").alias("seq"), value_name
+    return with_interval_columns(member_histories(tx), ["msno"])
+
+
+def history_features(tx: DataFrame) -> DataFrame:
+    """Latest row and interval summaries of each member, from one scan."""
+    newest = [
+        F.col(f"newest.payment.{c}" if c in PAYMENT_FIELDS else f"newest.{c}").alias(c) for c in LATEST_COLUMNS[1:]
+    ]
+    return with_interval_columns(member_histories(tx).select("msno", "history", *newest), list(LATEST_COLUMNS))
+
+
+def _listed(tx: DataFrame, series: Series, value_name: str) -> DataFrame:
+    """One row per value, numbered by ``seq`` from the newest; long runs are
+    written out piece by piece."""
+    runs = member_histories(tx).select("msno", F.explode(_runs(series)).alias("run"))
+    pieces = runs.select("msno", "run", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("run.copies"), F.lit(PIECE).cast("bigint"))).alias("at"))
+    last = F.least(F.col("at") + PIECE - 1, F.col("run.copies"))
+    return pieces.select("msno", "run", F.explode(F.sequence("at", last)).alias("copy")).select(
+        "msno", (F.col("run.before") + F.col("copy")).cast("int").alias("seq"), F.col("run.days").alias(value_name)
     )
-    gaps, _ = _long_walks(tx, limit)
-    return short.unionByName(long_history.gap_rows(gaps, name, value_name))
 
 
-def renewal_gaps(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+def renewal_gaps(tx: DataFrame) -> DataFrame:
     """One row per renewal gap: ``seq`` 1 is the newest."""
-    return _explode_series(tx, renewal_gap_days, "renewal", "gap_days", limit)
+    return _listed(tx, SERIES["renewal"], "gap_days")
 
 
-def suspension_gaps(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
-    return _explode_series(tx, suspension_gap_days, "suspension", "gap_days", limit)
+def suspension_gaps(tx: DataFrame) -> DataFrame:
+    return _listed(tx, SERIES["suspension"], "gap_days")
 
 
-def early_renewal_days(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
-    return _explode_series(tx, early_renewal_day_list, "early_renewal", "days_left", limit)
+def early_renewal_days(tx: DataFrame) -> DataFrame:
+    return _listed(tx, SERIES["early_renewal"], "days_left")
 
 
-def suspension_length(tx: DataFrame, limit: int = LONG_HISTORY) -> DataFrame:
+def suspension_length(tx: DataFrame) -> DataFrame:
     """Number and mean length of the positive lapses between an expiry and the
     member's next transaction."""
-    h = member_histories(tx, limit)
-    positive = F.filter(lapse_day_list(F.col("history")), lambda x: x > 0)
-    n = F.size(positive)
-    total = F.aggregate(positive, F.lit(0.0), lambda a, x: a + x.cast("double"))
-    short = h.select(
-        "msno",
-        n.cast("bigint").alias("lapses"),
-        F.when(n > 0, total / n).otherwise(F.lit(0.0)).alias("mean_lapse_days"),
+    lapses = F.col("lapses")
+    return member_histories(tx).select("msno", _moments(LAPSES).alias("lapses")).select(
+        "msno", lapses["n"].alias("lapses"), _mean(lapses).alias("mean_lapse_days")
     )
-    gaps, members = _long_walks(tx, limit)
-    return short.unionByName(long_history.lapse_summary(gaps, members))
 
 
 def subscription_length(latest: DataFrame) -> DataFrame:

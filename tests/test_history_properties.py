@@ -36,10 +36,12 @@ def _walk(rows):
     """The rules, step by step, over one member's rows."""
     key = lambda r: (r[1], r[2] if r[2] is not None else -10**9, r[4], r[3], r[5])
     rows = sorted(rows, key=key, reverse=True)
-    out = {"renewal": [], "suspension": [], "early_renewal": []}
+    out = {"renewal": [], "suspension": [], "early_renewal": [], "lapses": []}
     first = rows[0][1]
     ren = sus = early = first
-    for _, t, e, auto, cancel, _ in rows[1:]:
+    for (_, newer, *_), (_, t, e, auto, cancel, _) in zip(rows, rows[1:]):
+        if e is not None and newer > e:
+            out["lapses"].append(newer - e)
         if auto == 1 and cancel == 0:
             out["renewal"].append(ren - t)
             ren = t
@@ -60,20 +62,36 @@ def _summary(values):
     return (float(values[0]), mean, math.sqrt(mean), std)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(row, min_size=1, max_size=25))
-def test_walks_match_the_rules(spark, rows):
+def _check(spark, rows):
+    """All summaries and lists of values of some rows equal the plain walk."""
     data = [(m, pm, 30, 99, 99, a, _text(t), _text(e), c) for m, t, e, a, c, pm in rows]
     tx = spark.createDataFrame(data, schemas.TRANSACTIONS)
     members = {}
     for r in rows:
         members.setdefault(r[0], []).append(r)
-    for limit in (1000, 1):
-        got = {r.msno: r for r in H.interval_features(tx, limit=limit).collect()}
-        assert set(got) == set(members)
-        for m, member_rows in members.items():
-            walked = _walk(member_rows)
-            for series, values in walked.items():
-                want = _summary(values)
-                have = tuple(got[m][f"{series}_{s}"] for s in ("last", "mean", "spread", "std"))
-                assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(have, want)), (m, series, limit)
+    walked = {m: _walk(member_rows) for m, member_rows in members.items()}
+    got = {r.msno: r for r in H.history_features(tx).collect()}
+    lapses = {r.msno: r for r in H.suspension_length(tx).collect()}
+    assert set(got) == set(lapses) == set(members)
+    for m, series in walked.items():
+        for name in ("renewal", "suspension", "early_renewal"):
+            want = _summary(series[name])
+            have = tuple(got[m][f"{name}_{s}"] for s in ("last", "mean", "spread", "std"))
+            assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(have, want)), (m, name)
+        assert lapses[m].lapses == len(series["lapses"])
+        assert math.isclose(lapses[m].mean_lapse_days, _summary(series["lapses"])[1])
+    for name, job in (("renewal", H.renewal_gaps), ("suspension", H.suspension_gaps), ("early_renewal", H.early_renewal_days)):
+        want = sorted((m, i, days) for m, series in walked.items() for i, days in enumerate(series[name], 1))
+        assert sorted(tuple(r) for r in job(tx).collect()) == want, name
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=25))
+def test_walks_match_the_rules(spark, rows):
+    _check(spark, rows)
+
+
+def test_a_member_with_very_many_rows(spark):
+    """100,000 rows of one member, most of them copies of each other."""
+    many = [("a", i % 7 * 5, i % 3 * 15, int(i % 5 > 0), int(i % 11 == 0), 1) for i in range(60_000)]
+    _check(spark, many + [("a", 3, 30, 1, 0, 2)] * 40_000 + [("b", 1, None, 1, 0, 1)])

@@ -26,7 +26,7 @@ JOBS = [
     feature_jobs.build_feature_table,
 ]
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
@@ -67,10 +67,8 @@ def test_feature_table_scans(spark, sf001):
         plan = _plan(feature_jobs.build_feature_table(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    for table in ("train", "members", "user_logs"):
+    for table in ("train", "members", "user_logs", "transactions"):
         assert _scans(plan, table) == 1, table
-    # the array walks and the streamed walk of long histories read it once each
-    assert _scans(plan, "transactions") <= 2
 
 
 def test_recent_window_scans_logs_once_after_checkpoint(spark, sf001):
