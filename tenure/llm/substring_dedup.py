@@ -340,7 +340,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED)
     whole = located.join(surroundings.where("times > 1").select("gram", "around"), ["gram", "around"], "left_semi").select(
         "name", "n_bytes", low.alias("begin"), F.least(F.col("at") + LENGTH, "n_bytes").alias("end")
     )
-    partly = located.join(_sorted_repeats(spark, bodies, crowded), ["gram", "around"]).select(
+    # all strings around a gram contain it, so together they cover one span
+    covered = _sorted_repeats(spark, bodies, crowded).groupBy("gram", "around").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    partly = located.join(covered, ["gram", "around"]).select(
         "name", "n_bytes", (low + F.col("begin")).alias("begin"), (low + F.col("end")).alias("end")
     )
     return whole.union(partly).groupBy("name", "n_bytes").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
