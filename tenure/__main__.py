@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tenure-{args.job}", args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=80)
     return 0

@@ -26,7 +26,7 @@ def interval_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     intervals = H.interval_features(tables.transactions(spark, data_dir))
     out = workspace.fresh_dir(spark, "interval_features")
     full = f"{out}/summaries"
-    intervals.write.mode("overwrite").parquet(full)
+    intervals.write.parquet(full)
     stored = spark.read.parquet(full)
     feature_folder.write_interval_folder(stored, f"{out}/folder")
     return stored
@@ -53,7 +53,7 @@ def write_feature_table(spark: SparkSession, data_dir: str, path: str | None = N
     """Build the labelled vectors, write them (to ``path`` or a fresh folder
     under the shared checkpoint folder) and return the written table."""
     path = path or workspace.fresh_dir(spark, "feature_table")
-    build_feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    build_feature_table(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -71,7 +71,7 @@ def write_training_set(
     width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     path = path or workspace.fresh_dir(spark, "training_set")
-    S.training_set(features, rate, train_fraction, width).write.mode("overwrite").partitionBy("split").parquet(path)
+    S.training_set(features, rate, train_fraction, width).write.partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("msno", "label", "split", "features")
 
 
@@ -180,7 +180,7 @@ def usage_feature_table(spark: SparkSession, data_dir: str, days: int = 60) -> D
         U.usage_trends(logs),
     )
     path = workspace.fresh_dir(spark, "usage_feature_table")
-    extended.write.mode("overwrite").parquet(path)
+    extended.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -41,9 +41,7 @@ def _accuracy(scored: DataFrame, predicted: str = "predicted") -> DataFrame:
 
 
 def _save_text(spark: SparkSession, text: str, path: str) -> None:
-    spark.createDataFrame([(line,) for line in text.splitlines()], "line string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    spark.createDataFrame([(line,) for line in text.splitlines()], "line string").coalesce(1).write.text(path)
 
 
 def decision_tree_churn_model(spark: SparkSession, data_dir: str, max_depth: int = CM.TREE_DEPTH) -> DataFrame:
@@ -52,7 +50,7 @@ def decision_tree_churn_model(spark: SparkSession, data_dir: str, max_depth: int
     df = modelling_frame(spark, data_dir)
     model = CM.fit_decision_tree(CM.train_rows(df), max_depth)
     out = workspace.fresh_dir(spark, "decision_tree")
-    model.pipeline.write().overwrite().save(f"{out}/model")
+    model.pipeline.save(f"{out}/model")
     _save_text(spark, model.classifier.toDebugString, f"{out}/rules")
     result = M.split_errors(model.transform(df)).cache()
     result.count()
@@ -65,7 +63,7 @@ def random_forest_churn_model(spark: SparkSession, data_dir: str, num_trees: int
     df = modelling_frame(spark, data_dir)
     model = CM.fit_random_forest(CM.train_rows(df), num_trees)
     out = workspace.fresh_dir(spark, "random_forest")
-    model.pipeline.write().overwrite().save(f"{out}/model")
+    model.pipeline.save(f"{out}/model")
     _save_text(spark, model.classifier.toDebugString, f"{out}/rules")
     result = M.split_errors(model.transform(df)).cache()
     result.count()
@@ -88,7 +86,7 @@ def linear_svm_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the weights are saved with the run."""
     df = modelling_frame(spark, data_dir)
     model = CM.fit_linear_svm(CM.train_rows(df))
-    model.write().overwrite().save(f"{workspace.fresh_dir(spark, 'linear_svm')}/model")
+    model.save(f"{workspace.fresh_dir(spark, 'linear_svm')}/model")
     result = _svm_metrics(spark, CM.svm_margins(model, CM.test_rows(df)))
     df.unpersist()
     return result
@@ -323,17 +321,17 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tree():
         model = CM.fit_decision_tree(train)
-        model.pipeline.write().overwrite().save(f"{root}/decision_tree")
+        model.pipeline.save(f"{root}/decision_tree")
         return ("decision_tree", _accuracy(model.transform(test)).first()["accuracy"], None)
 
     def forest():
         model = CM.fit_random_forest(train)
-        model.pipeline.write().overwrite().save(f"{root}/random_forest")
+        model.pipeline.save(f"{root}/random_forest")
         return ("random_forest", _accuracy(model.transform(test)).first()["accuracy"], None)
 
     def svm():
         model = CM.fit_linear_svm(train)
-        model.write().overwrite().save(f"{root}/linear_svm")
+        model.save(f"{root}/linear_svm")
         margins = CM.svm_margins(model, test).withColumn("predicted", (F.col("margin") >= 0).cast("double"))
         return ("linear_svm", _accuracy(margins).first()["accuracy"], M.exact_auc(margins, "margin", "label"))
 
@@ -349,7 +347,7 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = spark.createDataFrame(
         [(m, n.get("train", 0), n.get("test", 0), a, auc) for m, a, auc in rows], schema
     )
-    metrics.coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
+    metrics.coalesce(1).write.parquet(f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
 
 

@@ -22,7 +22,7 @@ def data_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.members(spark, data_dir),
     )
     out = workspace.fresh_dir(spark, "data_profile")
-    report.coalesce(1).write.mode("overwrite").parquet(out)
+    report.coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
 
 

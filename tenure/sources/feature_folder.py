@@ -16,7 +16,7 @@ FOLDER_COLUMNS = [f.name for f in schemas.INTERVAL_FOLDER.fields]
 
 
 def write_interval_folder(intervals: DataFrame, path: str) -> None:
-    intervals.select(*FOLDER_COLUMNS).write.mode("overwrite").option("header", False).csv(path)
+    intervals.select(*FOLDER_COLUMNS).write.option("header", False).csv(path)
 
 
 def read_interval_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -46,13 +46,13 @@ def split_labels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_members(raw: DataFrame, out: str) -> None:
-    typed_members(raw).write.mode("overwrite").parquet(f"{out}/members")
+    typed_members(raw).write.parquet(f"{out}/members")
 
 
 def write_transactions(raw: DataFrame, out: str) -> None:
     typed, bad = split_transactions(raw)
-    typed.write.mode("overwrite").parquet(f"{out}/transactions")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/transactions")
+    typed.write.parquet(f"{out}/transactions")
+    bad.write.parquet(f"{out}/quarantine/transactions")
 
 
 def write_user_logs(raw: DataFrame, out: str) -> None:
@@ -60,16 +60,16 @@ def write_user_logs(raw: DataFrame, out: str) -> None:
     (no shuffle), so a task keeps one file open at a time and writes one
     file per day it holds; logs arrive mostly in date order."""
     typed, bad = split_user_logs(raw)
-    typed.sortWithinPartitions("log_date").write.mode("overwrite").partitionBy("log_date").parquet(
+    typed.sortWithinPartitions("log_date").write.partitionBy("log_date").parquet(
         f"{out}/user_logs"
     )
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/user_logs")
+    bad.write.parquet(f"{out}/quarantine/user_logs")
 
 
 def write_labels(raw: DataFrame, out: str) -> None:
     ok, bad = split_labels(raw)
-    ok.write.mode("overwrite").parquet(f"{out}/train")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/train")
+    ok.write.parquet(f"{out}/train")
+    bad.write.parquet(f"{out}/quarantine/train")
 
 
 def read_typed(spark: SparkSession, out: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def libsvm_line(label="label", features="features") -> Column:
 
 
 def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
-    df.select(F.trim(libsvm_line(label, features)).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.trim(libsvm_line(label, features)).alias("value")).write.text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:

@@ -53,5 +53,5 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
 
 def compact(spark: SparkSession, path: str, keys: list[str], out: str) -> DataFrame:
     """Write the current rows of the table at ``path`` as a snapshot ``out``."""
-    read_latest(spark, path, keys).write.mode("overwrite").parquet(out)
+    read_latest(spark, path, keys).write.parquet(out)
     return spark.read.parquet(out)
