@@ -82,13 +82,19 @@ def assemble(df: DataFrame) -> DataFrame:
 
 
 def churn_feature_table(
-    labels: DataFrame, members: DataFrame, history: DataFrame, totals: DataFrame
+    labels: DataFrame, members: DataFrame, history: DataFrame, totals: DataFrame, spread: str = "std"
 ) -> DataFrame:
     """One labelled vector per member present in all four inputs.
 
     ``history`` is the output of :func:`tenure.operators.history.history_features`
-    and ``totals`` that of :func:`tenure.operators.usage.usage_totals`.
+    and ``totals`` that of :func:`tenure.operators.usage.usage_totals`. The
+    third slot of each interval series is its population deviation, or with
+    ``spread="sqrt_mean"`` the square root of its mean.
     """
+    if spread not in ("std", "sqrt_mean"):
+        raise ValueError(f"spread is 'std' or 'sqrt_mean', not {spread!r}")
+    if spread == "sqrt_mean":
+        history = history.withColumns({c: F.col(c.replace("_std", "_spread")) for c in INTERVAL_SLOTS if c.endswith("_std")})
     tx = transaction_block(history, tuple(INTERVAL_SLOTS))
     j = (
         labels.select("msno", "is_churn")

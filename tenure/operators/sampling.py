@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions.hashing import SAMPLE_SALT, SPLIT_SALT, unit_hash
@@ -18,7 +18,7 @@ SAMPLE_RATE = 0.07
 TRAIN_FRACTION = 0.7
 
 
-def downsample_majority(df: DataFrame, rate: float = SAMPLE_RATE, label: str = "label") -> DataFrame:
+def downsample_majority(df: DataFrame, rate: float | Column = SAMPLE_RATE, label: str = "label") -> DataFrame:
     """Keep every churner and the non-churners whose draw is below ``rate``;
     any other label value is not kept."""
     return df.where((F.col(label) == 1) | ((F.col(label) == 0) & (unit_hash(SAMPLE_SALT) < rate)))
@@ -71,12 +71,19 @@ def training_set(
     rate: float = SAMPLE_RATE,
     train_fraction: float = TRAIN_FRACTION,
     width: int = 105,
+    balance: str = "all",
 ) -> DataFrame:
     """Downsample, standardise the ``width`` slots over the kept rows and
-    split 70/30."""
-    kept = downsample_majority(features, rate)
-    scaled = standardize(kept, width)
-    return assign_split(scaled, train_fraction).select("msno", "label", "split", "features")
+    split 70/30.
+
+    ``balance="train"`` downsamples the train split only, so that errors on
+    the test split are those at the true churn rate.
+    """
+    if balance not in ("all", "train"):
+        raise ValueError(f"balance is 'all' or 'train', not {balance!r}")
+    split = assign_split(features, train_fraction)
+    kept_share = F.when(F.col("split") == "test", 1.0).otherwise(rate) if balance == "train" else rate
+    return standardize(downsample_majority(split, kept_share), width).select("msno", "label", "split", "features")
 
 
 def class_balance(joined: DataFrame, sampled: DataFrame, split: DataFrame) -> DataFrame:

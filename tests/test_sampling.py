@@ -106,3 +106,32 @@ def test_feature_table_does_not_depend_on_partitioning(spark, sf001):
     for k in a:
         assert a[k].label == b[k].label
         assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(a[k].features, b[k].features))
+
+
+def test_natural_test_split(spark):
+    rows = [(f"m{i}", float(i % 10 == 0), [float(i)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "msno string, label double, features array<double>")
+    everyone = {(r.msno, r.split) for r in S.assign_split(df).collect()}
+    usual = {(r.msno, r.split) for r in S.training_set(df, width=1).collect()}
+    natural = {(r.msno, r.split) for r in S.training_set(df, width=1, balance="train").collect()}
+    assert {r for r in natural if r[1] == "test"} == {r for r in everyone if r[1] == "test"}
+    assert {r for r in natural if r[1] == "train"} == {r for r in usual if r[1] == "train"}
+    assert len(usual) < len(natural) < len(everyone)
+
+
+def test_spread_slots_can_hold_the_root_of_the_mean(spark, sf001):
+    from tenure.operators import features as X
+    from tenure.operators import history as H
+    from tenure.operators import usage as U
+    from tenure.sources import tables
+
+    table = X.churn_feature_table(
+        tables.labels(spark, sf001),
+        tables.members(spark, sf001),
+        H.history_features(tables.transactions(spark, sf001)),
+        U.usage_totals(tables.user_logs(spark, sf001)),
+        spread="sqrt_mean",
+    )
+    found = [r.features[89:98] for r in table.collect()]
+    assert any(f[1] > 0 for f in found)
+    assert all(math.isclose(f[i + 2], math.sqrt(f[i + 1])) for f in found for i in (0, 3, 6))
