@@ -13,14 +13,15 @@ packed by patched frame of reference:
 A row also lists where each block starts, so that a reader can open any of them
 alone, and where each document does.
 
-Null texts are empty: they give the end id alone. Names of special tokens in a
-text are ordinary text. Documents without an id come first, and those with the
+Null texts are empty: they give the end id alone. The name of an added token in a
+text, such as ``<|endoftext|>``, gives that token's id. Documents without an id come first, and those with the
 same id are ordered by a hash of their text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -65,14 +66,20 @@ class Encoder:
 
     Such a tokenizer encodes words one by one. Texts are cut where a word must
     begin: at a single space before a solid character, which belongs to the
-    word after it, and between a letter and punctuation.
+    word after it, and between a letter and punctuation. Names of added tokens
+    are pieces of their own.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted(self.tokenizer.get_added_tokens_decoder().values(), key=lambda token: -len(token.content.encode()))
+        self.added = [token.content.encode() for token in added]
+        self.any_added = re.compile(b"|".join(map(re.escape, self.added)))
+        # such tokens depend on what is around them, so that their texts stay in one piece
+        self.whole_texts = any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added)
+        self.by_word = not any(name.isalpha() for name in self.added)
         self.numbers: dict[int, int] = {}
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
@@ -82,7 +89,7 @@ class Encoder:
         model, found, rest = self.tokenizer.model, [], []
         for number, piece in enumerate(pieces):
             word = piece[piece[0] == " " :]
-            if word.isascii() and word.isalpha():
+            if self.by_word and word.isascii() and word.isalpha():
                 found.append([token.id for token in model.tokenize(word if word is piece else "\u0120" + word)])
             else:
                 found.append([])
@@ -92,12 +99,28 @@ class Encoder:
             found[number] = encoding.ids
         return found
 
+    def _keep_added(self, cut: np.ndarray, block: TextBlock) -> None:
+        """Move the cuts so that names of added tokens stay whole."""
+        text = block.data.tobytes()
+        if not any(name in text for name in self.added):
+            return
+        found = []
+        for a, b in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
+            spans = [match.span() for match in self.any_added.finditer(text, a, b)]
+            found += [(a, b)] if spans and self.whole_texts else spans
+        for a, b in found:
+            # white space before a name ends its stretch of text, and is not cut
+            cut[max(a - 1, 0) : b] = False
+        edges = np.array(found, np.int64).ravel()
+        cut[edges[edges < len(cut)]] = True
+
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
         data = block.data
         cut = np.zeros(len(data), bool)
         cut[:-1] = (data[:-1] == 32) & SOLID[data[1:]]
         cut[1:] |= PUNCTUATION[data[1:]] & LETTER[data[:-1]]
+        self._keep_added(cut, block)
         cut[block.bounds[:-1][block.bounds[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[: len(starts)]

@@ -86,16 +86,16 @@ def test_pieces_are_encoded_as_whole_texts_are():
     from tokenizers import Tokenizer
 
     random.seed(1)
-    parts = ["a", "é", " ", "  ", "\n", "'s", "'", ".", "9", " ", "»", "　", "the", "<|endoftext|>", "中", "!"]
+    parts = ["a", "é", " ", "  ", "\n", "'s", "'", ".", "9", " ", "»", "　", "the", "<|endoftext|>", "<|endof", "text|>", "中", "!"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(1000)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     (block,) = text_blocks(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]))
     with open(path, encoding="utf-8") as file:
         ids, bounds = token_files.Encoder(file.read()).encode(block)
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == expected
+    assert any(50256 in e for e in expected)
 
 
 def test_token_files_list_documents_in_order(spark):
