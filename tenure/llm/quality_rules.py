@@ -6,7 +6,7 @@ A line with words fails one of three kinds of rule:
   wrapped one, or most of its words carry stray symbols;
 * navigation: it is mostly separators between short labels, or shouted;
 * boilerplate: it repeats an earlier line of the text, repeats one word over
-  and over, or holds a stock phrase of web pages.
+  and over, or stock phrases of web pages make up much of it.
 
 A document is kept if the lines that pass hold at least ``MIN_KEPT`` % of its
 words and it passes two whole-text rules: at least ``MIN_WORDS`` words, and at
@@ -35,6 +35,8 @@ WRAPPED_LINE_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 CLOSING = ".!?:;\"')]…”»。！？"
 SEPARATORS = b"|>"
+#: A line fails if this share of its words belongs to stock phrases.
+STOCK_SHARE = 0.25
 STOCK_PHRASES = (
     b"accept cookies", b"all rights reserved", b"click here", b"cookie policy", b"enable javascript",
     b"lorem ipsum", b"privacy policy", b"sign in", b"subscribe to", b"terms of use",
@@ -52,6 +54,10 @@ def _members(characters: bytes) -> np.ndarray:
     return table
 
 
+#: Letters, digits and all characters beyond ASCII.
+IN_WORDS = _members(bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]))
+
+
 def _per_group(groups: np.ndarray, n: int, flags: np.ndarray | None = None) -> np.ndarray:
     return np.bincount(groups if flags is None else groups[flags], minlength=n)
 
@@ -121,12 +127,17 @@ def judge_block(block: TextBlock, with_text: bool) -> pa.RecordBatch:
     navigation = (in_lines(separator) >= 0.25 * length) | ((upper > lower) & (upper >= 10))
     boilerplate = duplicate | ((length >= 4) & (in_lines(same_word) > 0.5 * length))
     folded = data.tobytes().lower()
+    stock = np.zeros(len(words), bool)
     for phrase in STOCK_PHRASES:
         at = folded.find(phrase)
         while at >= 0:
+            after = at + len(phrase)
             line = int(np.searchsorted(line_starts, at, side="right")) - 1
-            boilerplate[line] |= at + len(phrase) <= line_ends[line]
-            at = folded.find(phrase, at + len(phrase))
+            first, last = line_starts[line], line_ends[line]
+            if after <= last and (at == first or not IN_WORDS[data[at - 1]]) and (after == last or not IN_WORDS[data[after]]):
+                stock[np.searchsorted(ends, at, side="right") : np.searchsorted(starts, after)] = True
+            at = folded.find(phrase, at + 1)
+    boilerplate |= in_lines(stock) >= np.maximum(STOCK_SHARE * length, 1)
     failed = punctuation | navigation | boilerplate
 
     clean = None

@@ -35,6 +35,17 @@ def test_quality_measures(spark):
     assert got[10].clean_text == SENTENCE and not got[10].kept
 
 
+def test_stock_phrases_fail_lines_that_they_fill(spark):
+    good = [
+        f"{SENTENCE} Those who subscribe to this view read the privacy policy of each shop with care, and few others do so.",
+        "They design in wood and assign into groups.",
+        "We met to resign in protest.",
+    ]
+    bad = ["Click here to subscribe to our weekly letter.", "All rights reserved.", "(Sign in) or register to read on."]
+    (row,) = quality_rules.judge_documents(documents(spark, ["\n".join([*good, *bad])])).collect()
+    assert row.clean_text.split("\n") == good
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     docs = documents(spark, [f"Home | News | About\n{SENTENCE}", "junk | junk", None])
     rows = quality_rules.clean_documents(docs).collect()
