@@ -1,7 +1,8 @@
 """Personal data in texts, found by labelers that vote.
 
 Candidates are spans with the look of an e-mail address, IP address, payment
-card, phone number or access secret. Three labelers vote on each, or abstain:
+card, phone number or access secret. A secret is a long run of key characters in
+quotes, or what follows a word such as token or password. Three labelers vote on each, or abstain:
 
 * form: the value passes the checks of its kind (ranges, check digit, length);
 * gazetteer: its domain ending, card issuer or country code is a known one;
@@ -38,16 +39,22 @@ ROUNDS = 50
 # Possessive loops keep long runs from costing more than one pass. A match can
 # only begin where a run does, or where the match before it ended.
 LOCAL = "A-Za-z0-9._%+-"
+KEY = "A-Za-z0-9_/+.~-"
+SECRET_NAMES = r"token|secret|passw(?:or)?d|passphrase|(?:api|access|secret|private).?key|bearer|credentials?"
 PATTERNS = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # a whole run of 13 to 19 digits with single separators
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,128}(?=[\"'])",
+    # in quotes, with the padding of base64; or after a name, then with a digit or
+    # an assignment sign, and without the punctuation that ends a sentence
+    "secret": rf"(?<![{KEY}])[{KEY}]{{20,}}+={{0,2}}(?=[\"'])"
+    rf"|(?<![{KEY}])(?:(?<=[:=][\s\"']{{0,3}})|(?=[^\s\"'0-9]*+[0-9]))(?<=(?i:{SECRET_NAMES})[^A-Za-z0-9]{{1,6}})"
+    r"[^\s\"'<>]{7,}[^\s\"'<>.,;:)\]}]",
 }
 #: What a text must hold for a pattern to be tried.
-HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+", "secret": "\""}
+HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+", "secret": ""}
 
 DOMAIN_ENDINGS = "com|org|net|edu|gov|io|info|de|fr|es|it|uk|eu|nl|ch|at|ca|us|br|mx|jp|cn|in|au"
 GAZETTEER = {
@@ -62,7 +69,7 @@ CONTEXT = {
     "ip": r"\bip\b|address|host|server",
     "card": r"card|visa|credit|payment|account",
     "phone": r"phone|call|tel|mobile|fax",
-    "secret": r"(token|secret|passw(or)?d|api.?key|private.?key|bearer|credential)\W*$",
+    "secret": rf"({SECRET_NAMES})\W*$",
 }
 FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 

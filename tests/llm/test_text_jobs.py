@@ -130,6 +130,21 @@ def test_personal_data_is_found_and_other_numbers_are_not(spark):
     assert [rows[i] for i in (3, 4, 5)] == ["", "", ""]
 
 
+def test_secrets_are_found_in_any_quotes_and_without(spark):
+    # made up for this test, as are all secrets here
+    key, random_hex = "cb1a9fee807a05366fcb8b6c95c7c565ede51a72", random.Random(7).randbytes(120).hex()
+    web_token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N"
+    texts = [
+        f"key = '{key}' here", f"token = '{random_hex}'", f"Authorization: Bearer {web_token}", f'secret: "{key}=="',
+        f"password={key}.", "The token economy keeps its secret ingredient, and a password protects it.",
+    ]
+    found = personal_data.find_personal_data(spark, documents(spark, texts))
+    rows = {r.doc_id: r.spans for r in found.select("doc_id", personal_data.listed(found.spans).alias("spans")).collect()}
+    values = [key, random_hex, web_token, key + "==", key]
+    places = [(text.index(value), value) for text, value in zip(texts, values)]
+    assert [rows[i] for i in range(6)] == [*(f"secret:{at}:{at + len(value)}" for at, value in places), ""]
+
+
 def test_word_frequencies_and_held_out_gain(spark):
     random.seed(2)
     phrases = ["red green blue.", "one two three four", "salt and pepper", "now or never"]
