@@ -38,10 +38,10 @@ RECORDS = (
 )
 
 
-def headers(block: bytes) -> dict[str, str]:
-    """Header lines after the first, by lower-case name; a repeated one keeps its last value."""
+def headers(block: bytes) -> list[tuple[str, str]]:
+    """Lower-case name and value of each header line after the first."""
     lines = re.sub(rb"\r\n[ \t]+", b" ", block).decode("utf-8", "replace").split("\r\n")[1:]
-    return {name.strip().lower(): value.strip() for name, found, value in (line.partition(":") for line in lines) if found}
+    return [(name.strip().lower(), value.strip()) for name, found, value in (line.partition(":") for line in lines) if found]
 
 
 def decoded(payload: bytes, content_type: str) -> str:
@@ -90,7 +90,7 @@ def _record(kind: str, content_type: str, block: bytes, source: dict[str, str],
 def derive(record: bytes) -> list[dict]:
     """The metadata and conversion records of one response record."""
     head, found, block = record.partition(HEADER_END)
-    source = headers(head)
+    source = dict(headers(head))
     if not found or source.get("warc-type") != "response" or "warc-record-id" not in source:
         return []
     if source.get("content-length", "").isdigit():
@@ -98,13 +98,13 @@ def derive(record: bytes) -> list[dict]:
     http, _, payload = block.partition(HEADER_END)
     answered = headers(http)
     source_digest = source.get("warc-payload-digest") or digest(payload)
-    page = decoded(payload, answered.get("content-type", ""))
+    page = decoded(payload, dict(answered).get("content-type", ""))
     title = TITLE.search(page)
     fields = [
         ("status", (http.split(b"\r\n")[0].split() + [b"", b""])[1].decode("ascii", "replace")),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
         ("source-payload-digest", source_digest),
-        *((f"source-{name}", value) for name, value in answered.items()),
+        *((f"source-{name}", value) for name, value in answered),
         *(("outlink", html.unescape(link)) for link in LINK.findall(page)),
     ]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in fields).encode()

@@ -165,7 +165,7 @@ def test_word_frequencies_and_held_out_gain(spark):
 
 def test_derived_records_refer_to_their_response(spark):
     page = b"<title>A &amp; B</title><script>x</script><p>One<p>two <a href='/c'>three</a>"
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nLink: </a>\r\nLink: </b>\r\n\r\n" + page
     head = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:r:1>\r\nContent-Length: %d\r\n\r\n"
     records = [head % (b"response", len(http)) + http + b"\r\n\r\n", head % (b"request", 0), None, b"", b"junk"]
     rows = warc.derivatives(spark.createDataFrame([(r,) for r in records], "record binary")).collect()
@@ -173,4 +173,5 @@ def test_derived_records_refer_to_their_response(spark):
         (kind, "<urn:r:1>", warc.digest(page)) for kind in ("metadata", "conversion")
     ]
     assert b"outlink: /c\r\n" in rows[0].record and b"title: A & B\r\n" in rows[0].record
+    assert b"source-link: </a>\r\nsource-link: </b>\r\n" in rows[0].record
     assert rows[1].record.endswith(b"\r\n\r\nA & B\nOne\ntwo three\r\n\r\n")
