@@ -7,8 +7,9 @@ the other learns from these labels too. At the end the views' scores are
 calibrated together on labelled documents that neither has learned from, and
 all documents are scored.
 
-The models learn from at most about ``SAMPLE`` labelled and ``SAMPLE``
-unlabelled documents, chosen by a hash of their ids; every document is scored.
+Every document without a label is judged in each round. A model learns from at
+most about ``SAMPLE`` labelled documents and ``SAMPLE`` of those that a view is
+sure of, drawn across sources and languages.
 A null text is empty; a null source or language is a value of its own. With
 labels of one class only, that class is the answer for every document, and
 without labels the score is one half. Repeated ids in the labels: a document is
@@ -86,9 +87,35 @@ def place_view(rows: pa.RecordBatch) -> np.ndarray:
 
 def _view_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        views = [text_view(block), place_view(block.rows)]
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), v.shape[1]).cast(pa.list_(pa.float64())) for v in views]
-        yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), *lists], names=["doc_id", "text_view", "place_view"])
+        text, place = (view.astype(np.float32) for view in (text_view(block), place_view(block.rows)))
+        origin = place[:, :PLACE_BUCKETS].argmax(axis=1) * PLACE_BUCKETS + place[:, PLACE_BUCKETS : 2 * PLACE_BUCKETS].argmax(axis=1)
+        packed = [pa.array([row.tobytes() for row in view], pa.binary()) for view in (text, place)]
+        yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), pa.array(origin), *packed], names=["doc_id", "origin", "text", "place"])
+
+
+def document_views(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Both views of every document, as packed numbers, and a number for its source and language."""
+    rows = docs.select(*COLUMNS).mapInArrow(_view_rows, "doc_id long, origin long, text binary, place binary")
+    return stored(spark, rows, "document-views")
+
+
+def _unpacked(views: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(views.to_pylist()), np.float32).reshape(len(views), -1)
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    """The rows with their views as vectors."""
+    names = [name for name in rows.columns if name not in ("text", "place")]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
+                lists = [pa.array(list(_unpacked(part.column(name)).astype(np.float64)), pa.list_(pa.float64())) for name in ("text", "place")]
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), *lists], names=[*names, "text_view", "place_view"])
+
+    kinds = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names)
+    unpacked = rows.mapInArrow(unpack, f"{kinds}, text_view array<double>, place_view array<double>")
+    return unpacked.withColumns({view: array_to_vector(view) for view in ("text_view", "place_view")})
 
 
 def _share(column: str | Column, wanted: int, there: int) -> Column:
@@ -122,47 +149,77 @@ def _weights(model) -> tuple[list[float], float]:
     return model.coefficients.toArray().tolist(), float(model.intercept)
 
 
-def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality") -> Scorer:
-    """Fit both views in turns and calibrate them."""
+def _level(counts: list[int], wanted: int) -> float:
+    """How many rows to take of each group at most, for about ``wanted`` in all."""
+    level = float(wanted)
+    for number, count in enumerate(sorted(counts)):
+        level = wanted / (len(counts) - number)
+        if count >= level:
+            break
+        wanted -= count
+    return level
+
+
+def _taught(spark: SparkSession, unlabelled: DataFrame, text, place) -> DataFrame:
+    """Documents that a view is sure of, with the labels for the other view.
+
+    All documents are scored. Of those with a sure label about ``SAMPLE`` are
+    drawn, as evenly as can be from each source, language and label.
+    """
+    weights, limit = [_weights(text), _weights(place)], float(np.log(SURE / (1 - SURE)))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                by = [_unpacked(batch.column(name)) @ np.array(w) + b for name, (w, b) in zip(("text", "place"), weights, strict=True)]
+                by_text, by_place = (np.where(np.abs(x) > limit, x > 0, -1).astype(np.int64) for x in by)
+                group = (batch.column("origin").to_numpy() * 3 + by_text + 1) * 3 + by_place + 1
+                rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(group)], names=["doc_id", "group"])
+                yield rows.filter(pa.array((by_text >= 0) | (by_place >= 0)))
+
+    sure = stored(spark, unlabelled.mapInArrow(judge, "doc_id long, group long"), "sure-labels")
+    # at most 9 groups for each pair of a source's and a language's bucket
+    counts = {row["group"]: row["count"] for row in sure.groupBy("group").count().collect()}
+    level = _level(list(counts.values()), SAMPLE)
+    shares = spark.createDataFrame([(g, min(1.0, level / n)) for g, n in counts.items()], "group long, share double")
+    drawn = sure.join(F.broadcast(shares), "group").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    label = {"place_label": F.pmod(F.floor(F.col("group") / 3), F.lit(3)) - 1, "text_label": F.pmod("group", F.lit(3)) - 1}
+    drawn = drawn.select("doc_id", *(F.when(x >= 0, x.cast("double")).alias(name) for name, x in label.items()))
+    return stored(spark, unlabelled.join(F.broadcast(drawn), "doc_id").select("text", "place", "text_label", "place_label"), "taught-labels")
+
+
+def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality", views: DataFrame | None = None) -> Scorer:
+    """Fit both views in turns and calibrate them. ``views`` are the documents'
+    ``document_views``, if they are there already."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(
         F.max(label).cast("double").alias("label")
     )
-    known = known.where(_share("doc_id", SAMPLE, known.count()))
-    pool = docs.select("doc_id").where(_share("doc_id", SAMPLE, docs.count())).distinct()
-    chosen = stored(spark, known.join(pool, "doc_id", "full"), "classifier-sample")
-    views = docs.select(*COLUMNS).join(F.broadcast(chosen), "doc_id").select(*COLUMNS).mapInArrow(
-        _view_rows, "doc_id long, text_view array<double>, place_view array<double>"
-    )
+    known = stored(spark, known.where(_share("doc_id", SAMPLE, known.count())), "known-labels")
+    views = document_views(spark, docs) if views is None else views
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    learned = F.when(~held_out, F.col("label"))
-    sample = stored(spark, views.join(F.broadcast(chosen), "doc_id").select(
-        "text_view", "place_view", "label", held_out.alias("held_out"), learned.alias("text_label"), learned.alias("place_label")
-    ), "classifier-views").coalesce(4)
-    counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect() if row["label"] is not None}
+    labelled = stored(spark, views.join(F.broadcast(known), "doc_id").select("text", "place", "label", held_out.alias("held_out")), "labelled-views")
+    counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         constant = {0.0: -30.0, 1.0: 30.0}[next(iter(counts))] if counts else 0.0
         return Scorer(([0.0] * (11 + WORD_BUCKETS), constant), ([0.0] * (2 * PLACE_BUCKETS + 2), constant), ([0.0, 0.0], constant))
-    sample = sample.withColumns({view: array_to_vector(view) for view in ("text_view", "place_view")}).persist()
-    state = sample
-    for _ in range(ROUNDS):
-        text, place = _fitted(state, "text_view", "text_label"), _fitted(state, "place_view", "place_label")
-        scored = sample
-        for name, model in (("text", text), ("place", place)):
-            model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"{name}_p")
-            scored = model.transform(scored).withColumn(f"{name}_p", vector_to_array(f"{name}_p")[1])
-        # each view learns from what the other is sure of
-        learned = F.when(~F.col("held_out"), F.col("label"))
-        taught = {
-            f"{to}_label": F.coalesce(
-                learned, F.when(F.col("label").isNull() & (F.abs(F.col(f"{by}_p") - 0.5) > SURE - 0.5), F.round(f"{by}_p"))
-            )
-            for to, by in (("text", "place"), ("place", "text"))
-        }
-        state = scored.withColumns(taught)
+    learned = labelled.where("not held_out").select("text", "place", F.col("label").alias("text_label"), F.col("label").alias("place_label"))
+    unlabelled = views.join(F.broadcast(known), "doc_id", "left_anti")
+    state = learned
+    for number in range(ROUNDS):
+        rows = _vectors(state.coalesce(4)).persist()
+        text, place = _fitted(rows, "text_view", "text_label"), _fitted(rows, "place_view", "place_label")
+        rows.unpersist()
+        if number < ROUNDS - 1:
+            # each view learns from what the other is sure of
+            state = learned.union(_taught(spark, unlabelled, text, place))
+    scored = _vectors(labelled.where("held_out").select("text", "place", "label").coalesce(4))
+    for name, model in (("text", text), ("place", place)):
+        model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"{name}_p")
+        scored = model.transform(scored).withColumn(f"{name}_p", vector_to_array(f"{name}_p")[1])
     logit = {p: F.log(F.greatest(F.col(p), F.lit(1e-12)) / F.greatest(1 - F.col(p), F.lit(1e-12))) for p in ("text_p", "place_p")}
-    held = scored.where("held_out and label is not null").select("label", array_to_vector(F.array(*logit.values())).alias("logits"))
+    held = scored.select("label", array_to_vector(F.array(*logit.values())).alias("logits")).persist()
     combination = _weights(_fitted(held, "logits", "label")) if held.select("label").distinct().count() == 2 else ([1.0, 0.0], 0.0)
-    sample.unpersist()
+    held.unpersist()
     return Scorer(_weights(text), _weights(place), combination)
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from types import SimpleNamespace
 
 import corpus_pipeline
+import numpy as np
+from pyspark.ml.linalg import Vectors
 from tables import SENTENCE, documents, odd_texts
 
 from tenure.llm import mixing, quality_model, simhash
@@ -84,6 +88,18 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     assert all(r.score > 0.5 for r in quality_model.score_documents(docs, one_class).collect())
 
 
+def test_rare_sources_teach_however_many_documents_there_are(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "SAMPLE", 100)
+    sources = ["rare" if i % 500 == 0 else "common" for i in range(3000)]
+    docs = documents(spark, [SENTENCE] * 3000, sources)
+    views = quality_model.document_views(spark, docs)
+    sure = SimpleNamespace(coefficients=Vectors.dense(np.zeros(11 + quality_model.WORD_BUCKETS)), intercept=9.0)
+    unsure = SimpleNamespace(coefficients=Vectors.dense(np.zeros(2 * quality_model.PLACE_BUCKETS + 2)), intercept=0.0)
+    rows = quality_model._taught(spark, views, sure, unsure).collect()
+    assert 60 < len(rows) < 150 and {(r.text_label, r.place_label) for r in rows} == {(None, 1.0)}
+    assert sorted(Counter(bytes(r.place) for r in rows).values())[0] == 6
+
+
 def test_jobs_take_empty_tables(spark):
     docs = documents(spark, [None]).where("doc_id < 0")
     assert simhash.near_duplicates(spark, docs).count() == 0
