@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 20
 #: So many rows at a time are copied out of a record batch.
@@ -83,9 +84,12 @@ class SpanHashes:
     """64-bit hashes of any spans of a byte array, from one running sum.
 
     Equal spans have equal hashes wherever they lie; different ones agree by
-    chance only, about once in 2^60 pairs.
+    chance only, about once in 2^60 pairs. Sums modulo 2^64 of long spans can be
+    made to agree on purpose, so spans above ``LONG`` bytes get an XXH64.
     """
 
+    LONG = 512
+
     #: Powers of BASE and of its inverse, kept by each worker.
     powers = np.ones((2, 1), np.uint64)
 
@@ -95,13 +99,17 @@ class SpanHashes:
             steps = np.ones((2, max(n + 1, BLOCK_BYTES)), np.uint64)
             steps[0, 1:], steps[1, 1:] = BASE, BASE_INVERSE
             SpanHashes.powers = np.cumprod(steps, axis=1)
+        self.data = data
         self.sums = np.zeros(n + 1, np.uint64)
         np.multiply(data, self.powers[0, :n], out=self.sums[1:])
         self.sums[1:] += self.powers[0, :n]
         np.cumsum(self.sums, out=self.sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((self.sums[ends] - self.sums[starts]) * self.powers[1, starts])
+        hashes = scramble((self.sums[ends] - self.sums[starts]) * self.powers[1, starts])
+        for i in np.flatnonzero(ends - starts > self.LONG):
+            hashes[i] = xxhash.xxh64_intdigest(self.data[starts[i] : ends[i]].tobytes())
+        return hashes
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
