@@ -9,7 +9,10 @@
 * ``quality_model``    two-view classifier trained on each other's labels;
 * ``language_model``   bits per byte from mixed context predictors;
 * ``substring_dedup``  long repeated substrings found by suffix sorting;
-* ``personal_data``    personal data spans from voting labelers.
+* ``personal_data``    personal data spans from voting labelers;
+* ``collocations``     phrases that stand together more often than by chance;
+* ``source_divergence`` how far sources differ, and in which terms;
+* ``secrets``          credentials, told from copied examples by their spread.
 
 Each job takes a DataFrame of documents (``doc_id``, ``text``, ``source``, ...)
 and keeps to the columns it needs, so other columns may have any name.

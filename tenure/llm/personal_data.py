@@ -28,6 +28,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenure.llm.located import matches
 from tenure.llm.shared_tables import stored
 
 #: In the order of reports.
@@ -71,34 +72,12 @@ CONTEXT = {
     "phone": r"phone|call|tel|mobile|fax",
     "secret": rf"({SECRET_NAMES})\W*$",
 }
-FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def _located(text: Column, kind: str) -> Column:
-    """All matches with their places, from what lies between them."""
-    pattern = PATTERNS[kind]
-    parts = F.zip_with(
-        F.split(text, pattern, -1),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
-    )
-
-    def step(seen: Column, part: Column) -> Column:
-        start = seen.upto + F.char_length(part.gap)
-        span = F.struct(
-            start.alias("start"),
-            (start + F.char_length(part.value)).alias("end"),
-            part.value.alias("value"),
-            F.lower(F.right(part.gap, F.lit(CONTEXT_CHARACTERS))).alias("before"),
-        )
-        return F.struct(
-            (start + F.coalesce(F.char_length(part.value), F.lit(0))).alias("upto"),
-            F.when(part.value.isNull(), seen.found).otherwise(F.concat(seen.found, F.array(span)).cast(FOUND)).alias("found"),
-        )
-
-    nothing = F.array().cast(FOUND)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("upto"), nothing.alias("found")), step, lambda seen: seen.found)
-    return F.when(F.contains(text, F.lit(HINTS[kind])) & F.regexp_like(text, F.lit(pattern)), spans).otherwise(nothing)
+    """All matches with their places, if the text holds what they need."""
+    hinted = F.when(F.contains(text, F.lit(HINTS[kind])), text).otherwise(F.lit(""))
+    return matches(hinted, PATTERNS[kind], CONTEXT_CHARACTERS)
 
 
 def _check_digit_fits(value: Column) -> Column:
