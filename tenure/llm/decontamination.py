@@ -30,7 +30,7 @@ from tenure.sources.workspace import fresh_dir
 
 WINDOW = 10
 SLACK = 2
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 20
 #: Windows are sent to the tasks in blocks of benchmark items with so much text.
 ITEM_BYTES = 1 << 20
 

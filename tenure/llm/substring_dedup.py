@@ -201,6 +201,17 @@ def _joined(batch: pa.RecordBatch) -> tuple[SpanHashes, np.ndarray]:
     return SpanHashes(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0]
 
 
+def _once(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One body for each key and content, and the repeats that the others are:
+    strings from the same starts of equal contents are equal."""
+    body = [field.split()[0] for field in BODIES.split(", ") if not field.startswith(("key", "content"))]
+    copies = bodies.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(F.struct("gram", "around", "first")).alias("chosen"))
+    place = F.struct("gram", "around", "first")
+    many = bodies.join(copies.where("n > 1"), ["key", "content"], "left")
+    chosen = many.where(F.col("n").isNull() | (place == F.col("chosen"))).select("key", "content", *body)
+    return chosen, many.where("n > 1").select("gram", "around", "first", F.col("last") + LENGTH)
+
+
 def _split(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each body once for every ``width`` of its starts, by what all strings
     from these starts have in common."""

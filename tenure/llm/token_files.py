@@ -80,7 +80,8 @@ class Encoder:
         # such tokens depend on what is around them, so that their texts stay in one piece
         self.whole_texts = any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added)
         self.by_word = not any(name.isalpha() for name in self.added)
-        self.numbers: dict[int, int] = {}
+        # hashes of known pieces in ascending order, with their numbers
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
@@ -126,8 +127,11 @@ class Encoder:
         ends = np.append(starts[1:], len(data))[: len(starts)]
         piece, hashes = pd.factorize(SpanHashes(data)(starts, ends))
         first = np.flatnonzero(np.diff(np.maximum.accumulate(piece), prepend=-1))
-        hashes = hashes.tolist()
-        numbers = np.array([self.numbers.get(h, -1) for h in hashes], np.int64)
+        place = np.searchsorted(self.known, hashes)
+        numbers = np.full(len(hashes), -1)
+        seen = np.flatnonzero(np.append(self.known, np.uint64(0))[place] == hashes)
+        seen = seen[place[seen] < len(self.known)]
+        numbers[seen] = self.numbers[place[seen]]
         lengths, ids = self.lengths, self.ids
         new = np.flatnonzero(numbers < 0)
         if len(new):
@@ -139,7 +143,9 @@ class Encoder:
             ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             if len(lengths) <= KNOWN_PIECES:
                 self.lengths, self.ids = lengths, ids
-                self.numbers.update(zip((hashes[i] for i in new.tolist()), numbers[new].tolist(), strict=True))
+                new = new[np.argsort(hashes[new])]
+                self.known = np.insert(self.known, place[new], hashes[new])
+                self.numbers = np.insert(self.numbers, place[new], numbers[new])
         number = numbers[piece]
         bounds = np.concatenate([[0], np.cumsum(lengths[number])])
         origin = (np.cumsum(lengths) - lengths)[number] - bounds[:-1]
