@@ -18,6 +18,8 @@ from tenure.plans import (
     feature_jobs,
     history_reports,
     ingest,
+    membership_reports,
+    model_checks,
     modeling,
     profile_reports,
     usage_reports,
@@ -30,7 +32,9 @@ JOB_MODULES = (
     profile_reports,
     churn_reports,
     feature_jobs,
+    membership_reports,
     modeling,
+    model_checks,
     ingest,
     streaming_jobs,
 )

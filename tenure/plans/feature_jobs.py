@@ -203,3 +203,18 @@ SELECT f.msno, f.label, f.features || [""" + ", ".join(
     f"coalesce(CAST(w.avg_{s} AS DOUBLE), 0.0), coalesce(w.std_{s}, 0.0)" for _, s in _USAGE_MEASURES
 ) + ", " + ", ".join(f"coalesce(t.trend_{s}, 0.0)" for _, s in _USAGE_MEASURES) + """] AS features
 FROM feat f LEFT JOIN win w ON w.msno = f.msno LEFT JOIN trend t ON t.msno = f.msno"""
+
+
+def feature_table_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled vectors with the interval slots read back from the stored
+    folder, whose spread is the square root of the mean; written as a table."""
+    tx = tables.transactions(spark, data_dir)
+    root = workspace.fresh_dir(spark, "features_from_folder")
+    feature_folder.write_interval_folder(H.interval_features(tx), f"{root}/folder")
+    stored = feature_folder.read_interval_folder(spark, f"{root}/folder")
+    vectors = X.churn_feature_table(
+        tables.labels(spark, data_dir), tables.members(spark, data_dir), H.latest_transaction(tx).join(stored, "msno"),
+        U.usage_totals(tables.user_logs(spark, data_dir)), spread="sqrt_mean",
+    )
+    vectors.write.parquet(f"{root}/features")
+    return spark.read.parquet(f"{root}/features")

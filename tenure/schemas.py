@@ -49,6 +49,7 @@ RAW = {
     "transactions": TRANSACTIONS,
     "user_logs": USER_LOGS,
     "train": TRAIN,
+    "train_next": TRAIN,
 }
 
 # The seven listening measures of user_logs and the suffix used for each in

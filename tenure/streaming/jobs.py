@@ -18,7 +18,7 @@ from tenure.functions.dates import parse_ymd, week_start
 from tenure.operators import history as H
 from tenure.operators.history import ORDER_FIELDS, LATEST_COLUMNS
 from tenure.plans.history_reports import LATEST_TRANSACTION_SQL
-from tenure.plans.sql_common import INTERVALS_CTES
+from tenure.plans.sql_common import INTERVAL_COLUMNS, INTERVALS_CTES
 from tenure.plans.usage_reports import (
     DAILY_ACTIVITY_SQL,
     LOG_DEDUP_SQL,
@@ -195,7 +195,7 @@ def latest_transaction_table(spark: SparkSession, root: str) -> DataFrame:
 # -- interval features, recomputed for touched members ----------------------
 
 UPSERT_COLUMNS = [
-    f"{s}_{stat}" for s in ("renewal", "suspension", "early_renewal") for stat in ("last", "mean", "std")
+    f"{s}_{stat}" for s in ("renewal", "suspension", "early_renewal") for stat in ("last", "mean", "spread", "std")
 ]
 
 
@@ -307,6 +307,4 @@ STREAMING_LOG_DEDUP_SQL = LOG_DEDUP_SQL
 STREAMING_LATEST_TRANSACTION_SQL = LATEST_TRANSACTION_SQL
 FEATURE_TABLE_UPSERT_SQL = f"""
 WITH RECURSIVE {INTERVALS_CTES}
-SELECT msno, renewal_last, renewal_mean, renewal_std, suspension_last, suspension_mean, suspension_std,
-       early_renewal_last, early_renewal_mean, early_renewal_std
-FROM intervals"""
+SELECT msno, {INTERVAL_COLUMNS} FROM intervals"""
