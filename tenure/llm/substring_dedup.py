@@ -13,7 +13,8 @@ on what is left of it, so every copy goes.
    then compared by hash.
 3. A gram with over ``CROWDED`` different surroundings is split into longer
    strings around it, for a quarter of the starts each, until no string is
-   crowded. The last of them are ``LENGTH`` bytes long and need no sorting.
+   crowded. Surroundings that agree in such a part repeat there, and one of
+   them goes on for all. The last strings are ``LENGTH`` bytes long and need no sorting.
 
 Suffixes are sorted by linear grouping: see ``suffix_order``.
 
@@ -326,9 +327,11 @@ def _sorted_repeats(spark: SparkSession, bodies: DataFrame, crowded: int) -> Dat
         if sizes.where(many).isEmpty():
             return found
         width = -(-width // 4)
-        bodies = stored(spark, sized.where(many).select(columns).mapInArrow(
+        longer = stored(spark, sized.where(many).select(columns).mapInArrow(
             lambda batches, width=width: _split(batches, width), BODIES
         ), "longer-strings")
+        once, copied = _once(longer)
+        bodies, found = stored(spark, once, "distinct-strings"), found.union(copied)
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
