@@ -4,7 +4,8 @@ Each WARC response record gives two records of its own: one of type
 ``metadata`` with the page's title, status and links, and one of type
 ``conversion`` with its text. Both refer to the response by its id and keep its
 address, date and payload digest, and the response's HTTP headers go into the
-metadata. Record ids are derived from the response's, so a rerun gives the same
+metadata. Pages sent in chunks or compressed (gzip or deflate) are unpacked; of
+a damaged one, what can be read counts. Record ids are derived from the response's, so a rerun gives the same
 ones.
 
 Records of other types, nulls and records without a header or an id give
@@ -19,17 +20,20 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 HEADER_END = b"\r\n\r\n"
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|body|head)\b[^>]*>", re.I)
+UNSEEN = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
+UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")} | {"": re.compile("-->")}
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|body|head)\b", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+TITLE, TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[^\r\n]*\r?\n")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 RECORDS = (
@@ -52,10 +56,73 @@ def decoded(payload: bytes, content_type: str) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def unchunked(body: bytes) -> bytes:
+    """The parts of a chunked body, joined. A body that does not start with a
+    chunk's size stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if body[at : at + 2] == b"\r\n" else 1 if body[at : at + 1] == b"\n" else 0
+    return b"".join(parts) if parts or size else body
+
+
+def _inflated(body: bytes, wbits: int) -> bytes:
+    """All compressed members of a body, up to the first fault."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(wbits)
+        try:
+            for at in range(0, len(body), 1 << 16):
+                parts.append(member.decompress(body[at : at + (1 << 16)]))
+                if member.eof:
+                    break
+        except zlib.error:
+            break
+        if not member.eof:
+            break
+        body = member.unused_data + body[at + (1 << 16) :]
+    return b"".join(parts)
+
+
+def unpacked(body: bytes, encodings: str) -> bytes:
+    """Undo the content encodings, the last first. A body that was stored
+    unpacked, or in another encoding, stays as it is."""
+    for encoding in reversed([name.strip().lower() for name in encodings.split(",")]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body, 47) or (_inflated(body, -15) if encoding == "deflate" else b"") or body
+    return body
+
+
+def visible(page: str) -> str:
+    """The page without comments, scripts and styles. One that never ends stays."""
+    parts, kept, at, endless = [], 0, 0, set()
+    while found := UNSEEN.search(page, at):
+        name, at = (found[1] or "").lower(), found.end()
+        end = None if name in endless else UNSEEN_END[name].search(page, at)
+        if end:
+            parts.append(page[kept : found.start()])
+            kept = at = end.end()
+        else:
+            endless.add(name)
+    return " ".join([*parts, page[kept:]])
+
+
 def plain_text(page: str) -> str:
     """What a reader of the page sees, one line for each block."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", UNSEEN.sub(" ", page).replace("\n", " "))))
-    return "\n".join(line for line in (" ".join(line.split()) for line in text.split("\n")) if line)
+    page = visible(page).replace("\n", " ")
+    tagged = page.rfind(">") + 1
+    text = TAG.sub(lambda tag: "\n" if BREAK.match(tag[0]) else "", page[:tagged]) + page[tagged:]
+    return "\n".join(line for line in (" ".join(line.split()) for line in html.unescape(text).split("\n")) if line)
+
+
+def title(page: str) -> str:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else ""
 
 
 def digest(content: bytes) -> str:
@@ -97,12 +164,14 @@ def derive(record: bytes) -> list[dict]:
         block = block[: int(source["content-length"])]
     http, _, payload = block.partition(HEADER_END)
     answered = headers(http)
+    sent = dict(answered)
+    if "chunked" in sent.get("transfer-encoding", "").lower():
+        payload = unchunked(payload)
     source_digest = source.get("warc-payload-digest") or digest(payload)
-    page = decoded(payload, dict(answered).get("content-type", ""))
-    title = TITLE.search(page)
+    page = decoded(unpacked(payload, sent.get("content-encoding", "")), sent.get("content-type", ""))
     fields = [
         ("status", (http.split(b"\r\n")[0].split() + [b"", b""])[1].decode("ascii", "replace")),
-        ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+        ("title", title(page)),
         ("source-payload-digest", source_digest),
         *((f"source-{name}", value) for name, value in answered),
         *(("outlink", html.unescape(link)) for link in LINK.findall(page)),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -175,3 +177,34 @@ def test_derived_records_refer_to_their_response(spark):
     assert b"outlink: /c\r\n" in rows[0].record and b"title: A & B\r\n" in rows[0].record
     assert b"source-link: </a>\r\nsource-link: </b>\r\n" in rows[0].record
     assert rows[1].record.endswith(b"\r\n\r\nA & B\nOne\ntwo three\r\n\r\n")
+
+
+def test_packed_pages_give_the_text_of_plain_ones():
+    page = "<title>É</title><p>One <b>two</b>".encode() * 50
+    halves = gzip.compress(page[:99]) + gzip.compress(page[99:])
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (halves[:40], halves[40:])) + b"0\r\n\r\n"
+    raw_deflate = zlib.compressobj(wbits=-15)
+
+    def text(headers, payload):
+        http = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + payload
+        record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:r:1>\r\nContent-Length: %d\r\n\r\n" % len(http) + http
+        return warc.derive(record)[1]["record"].split(b"\r\n\r\n", 1)[1]
+
+    plain = text(b"Server: a", page)
+    assert plain.count("É\nOne two".encode()) == 50
+    assert text(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks) == plain
+    assert text(b"Content-Encoding: deflate", zlib.compress(page)) == plain
+    assert text(b"Content-Encoding: deflate", raw_deflate.compress(page) + raw_deflate.flush()) == plain
+    # stored unpacked although the headers say otherwise, and cut off
+    assert text(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page) == plain
+    assert text(b"Content-Encoding: gzip", gzip.compress(os.urandom(9) + page)[:-9])
+
+
+def test_broken_pages_take_time_in_proportion():
+    for part in ("<!--", "<script>", "<title", "<a ", "<p", "<title>"):
+        started = time.process_time()
+        page = part * 100_000
+        assert warc.title(page) == "" and not warc.LINK.findall(page)
+        warc.plain_text(page)
+        assert time.process_time() - started < 5
+    assert warc.plain_text("a<!-- b -->c<script>d</script >e<!-- f") == "a c e<!-- f"
