@@ -1,4 +1,4 @@
-"""A quality classifier of two views that teach each other.
+"""A classifier of two views that teach each other, for quality and toxicity.
 
 One logistic model sees what a text is like, the other where it comes from
 (source, language, length). Both start from the labelled documents. In each
@@ -7,18 +7,20 @@ the other learns from these labels too. At the end the views' scores are
 calibrated together on labelled documents that neither has learned from, and
 all documents are scored.
 
-Every document without a label is judged in each round. A model learns from at
-most about ``SAMPLE`` labelled documents and ``SAMPLE`` of those that a view is
-sure of, drawn across sources and languages.
+Every document without a label is judged in each round; labelled ones never get
+another label. A model learns from at most about ``SAMPLE`` labelled documents
+and ``SAMPLE`` of those that a view is sure of, drawn across sources and
+languages. The words that the first view looks for are the ``TELLING`` ones that
+go with each label most clearly among the labelled documents.
 A null text is empty; a null source or language is a value of its own. With
 labels of one class only, that class is the answer for every document, and
-without labels the score is one half. Repeated ids in the labels: a document is
-good if any of its labels says so.
+without labels the score is one half. Repeated ids in the labels: the highest
+label counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,18 +36,30 @@ from tenure.llm.text_blocks import WHITE, SpanHashes, TextBlock, combined, text_
 SAMPLE = 10_000
 ROUNDS = 3
 SURE = 0.95
-WORD_BUCKETS = 128
+#: Words looked for, for each label, and labelled documents that must have such a word.
+TELLING = 128
+TIMES = 5
 PLACE_BUCKETS = 64
 COLUMNS = ("doc_id", "text", "source", "lang", "n_chars")
 
 
-def text_view(block: TextBlock) -> np.ndarray:
-    """Shares of kinds of characters, words and lines, and of hashed words."""
+def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, SpanHashes]:
+    """Text number and hash of each run of letters and digits, in lower case."""
+    data = block.data
+    low = np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8)
+    hashes = SpanHashes(low)
+    starts, ends = block.runs(((low >= 97) & (low <= 122)) | ((low >= 48) & (low <= 57)) | (low >= 128))
+    return block.texts_of(starts), hashes(starts, ends), hashes
+
+
+def text_view(block: TextBlock, telling: np.ndarray) -> np.ndarray:
+    """Shares of kinds of characters, words and lines, and which of the sorted
+    ``telling`` words occur."""
     data, n = block.data, len(block)
     starts, ends = block.runs(~WHITE[data])
     texts = block.texts_of(starts)
     n_words, n_bytes = np.bincount(texts, minlength=n), np.diff(block.bounds)
-    hashes = SpanHashes(data)
+    word_texts, word_hashes, hashes = _words(block)
     words = hashes(starts, ends)
     line_starts, _ = block.runs(data != 10)
     n_lines = np.bincount(block.texts_of(line_starts), minlength=n)
@@ -68,8 +82,12 @@ def text_view(block: TextBlock) -> np.ndarray:
         np.bincount(texts, ends - starts, n) / some_words / 10,
         np.bincount(texts[ends - starts == 1], minlength=n) / some_words,
     ]
-    buckets = np.bincount(texts * WORD_BUCKETS + (words % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=n * WORD_BUCKETS)
-    return np.column_stack([*per_byte, *per_word, np.log1p(n_words) / 10, np.sqrt(buckets.reshape(n, -1) / some_words[:, None])])
+    occurs = np.zeros((n, len(telling)))
+    place = np.searchsorted(telling, word_hashes)
+    known = place < len(telling)
+    known[known] = telling[place[known]] == word_hashes[known]
+    occurs[word_texts[known], place[known]] = 1
+    return np.column_stack([*per_byte, *per_word, np.log1p(n_words) / 10, occurs])
 
 
 def _hashed(values: pa.Array) -> np.ndarray:
@@ -85,18 +103,43 @@ def place_view(rows: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([np.eye(PLACE_BUCKETS)[source.astype(int)], np.eye(PLACE_BUCKETS)[lang.astype(int)], length, length**2])
 
 
-def _view_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        text, place = (view.astype(np.float32) for view in (text_view(block), place_view(block.rows)))
-        origin = place[:, :PLACE_BUCKETS].argmax(axis=1) * PLACE_BUCKETS + place[:, PLACE_BUCKETS : 2 * PLACE_BUCKETS].argmax(axis=1)
-        packed = [pa.array([row.tobytes() for row in view], pa.binary()) for view in (text, place)]
-        yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), pa.array(origin), *packed], names=["doc_id", "origin", "text", "place"])
+def telling_words(docs: DataFrame, known: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """Hashes of the words that go with each label most clearly, by the
+    chi-squared statistic of occurring in a document and its label."""
 
-
-def document_views(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            texts, words, _ = _words(block)
+            pairs = np.unique(np.column_stack([texts.astype(np.uint64), words]), axis=0)
+            labels = [block.rows.column(name).take(pa.array(pairs[:, 0].astype(np.int64))) for name in names]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].copy().view(np.int64)), *labels], names=["word", *names])
+
+    rates = known.agg(*(F.avg(name).alias(name) for name in names)).first()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", *names)
+    counts = labelled.mapInArrow(distinct, ", ".join(["word long", *(f"{name} double" for name in names)])).groupBy("word").agg(
+        *(F.count(name).alias(f"{name}_n") for name in names), *(F.sum(name).alias(name) for name in names)
+    ).persist()
+    found: set[int] = set()
+    for name in names:
+        if 0 < (rates[name] or 0) < 1:
+            n, expected = F.col(f"{name}_n"), F.col(f"{name}_n") * rates[name]
+            clear = (F.col(name) - expected) ** 2 / (expected * (1 - rates[name]))
+            found |= {row["word"] for row in counts.where(n >= TIMES).orderBy(clear.desc(), "word").limit(TELLING).collect()}
+    counts.unpersist()
+    return np.sort(np.array(sorted(found), np.int64).view(np.uint64))
+
+
+def document_views(spark: SparkSession, docs: DataFrame, telling: np.ndarray) -> DataFrame:
     """Both views of every document, as packed numbers, and a number for its source and language."""
-    rows = docs.select(*COLUMNS).mapInArrow(_view_rows, "doc_id long, origin long, text binary, place binary")
-    return stored(spark, rows, "document-views")
+
+    def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            text, place = (view.astype(np.float32) for view in (text_view(block, telling), place_view(block.rows)))
+            origin = place[:, :PLACE_BUCKETS].argmax(axis=1) * PLACE_BUCKETS + place[:, PLACE_BUCKETS : 2 * PLACE_BUCKETS].argmax(axis=1)
+            packed = [pa.array([row.tobytes() for row in view], pa.binary()) for view in (text, place)]
+            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), pa.array(origin), *packed], names=["doc_id", "origin", "text", "place"])
+
+    return stored(spark, docs.select(*COLUMNS).mapInArrow(view, "doc_id long, origin long, text binary, place binary"), "document-views")
 
 
 def _unpacked(views: pa.Array) -> np.ndarray:
@@ -123,29 +166,38 @@ def _share(column: str | Column, wanted: int, there: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(min(1.0, wanted / max(there, 1)) * 1_000_000)
 
 
+#: Weights and constant of the text view, of the place view, and of both together.
+Weights = tuple[list[float], float]
+Model = tuple[Weights, Weights, Weights]
+
+
 @dataclass
 class Scorer:
-    """Weights of both views, and how to combine their scores."""
+    """The words to look for and a model for each label."""
+
+    telling: np.ndarray
+    models: dict[str, Model]
 
-    text: tuple[list[float], float]
-    place: tuple[list[float], float]
-    combination: tuple[list[float], float]
+    def columns(self) -> list[str]:
+        """The first label's scores have plain names, others begin with the label."""
+        prefixes = ["", *(f"{name}_" for name in list(self.models)[1:])]
+        return [f"{prefix}{kind}" for prefix in prefixes for kind in ("text_score", "place_score", "score")]
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            views = [text_view(block) @ self.text[0] + self.text[1], place_view(block.rows) @ self.place[0] + self.place[1]]
-            total = np.column_stack(views) @ self.combination[0] + self.combination[1]
-            scores = [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (*views, total)]
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), *map(pa.array, scores)], names=["doc_id", "text_score", "place_score", "score"]
-            )
+            seen, scores = (text_view(block, self.telling), place_view(block.rows)), []
+            for *views, (weights, constant) in self.models.values():
+                each = [rows @ np.array(w) + b for rows, (w, b) in zip(seen, views, strict=True)]
+                total = np.column_stack(each) @ np.array(weights) + constant
+                scores += [pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30)))) for x in (*each, total)]
+            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), *scores], names=["doc_id", *self.columns()])
 
 
 def _fitted(rows: DataFrame, features: str, label: str) -> LogisticRegression:
     return LogisticRegression(featuresCol=features, labelCol=label, regParam=0.001, maxIter=15).fit(rows.where(F.col(label).isNotNull()))
 
 
-def _weights(model) -> tuple[list[float], float]:
+def _weights(model) -> Weights:
     return model.coefficients.toArray().tolist(), float(model.intercept)
 
 
@@ -160,10 +212,10 @@ def _level(counts: list[int], wanted: int) -> float:
     return level
 
 
-def _taught(spark: SparkSession, unlabelled: DataFrame, text, place) -> DataFrame:
+def _taught(spark: SparkSession, views: DataFrame, labelled: DataFrame, text, place) -> DataFrame:
     """Documents that a view is sure of, with the labels for the other view.
 
-    All documents are scored. Of those with a sure label about ``SAMPLE`` are
+    All documents are scored, and those whose ids are ``labelled`` left out. Of those with a sure label about ``SAMPLE`` are
     drawn, as evenly as can be from each source, language and label.
     """
     weights, limit = [_weights(text), _weights(place)], float(np.log(SURE / (1 - SURE)))
@@ -177,7 +229,7 @@ def _taught(spark: SparkSession, unlabelled: DataFrame, text, place) -> DataFram
                 rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(group)], names=["doc_id", "group"])
                 yield rows.filter(pa.array((by_text >= 0) | (by_place >= 0)))
 
-    sure = stored(spark, unlabelled.mapInArrow(judge, "doc_id long, group long"), "sure-labels")
+    sure = stored(spark, views.mapInArrow(judge, "doc_id long, group long").join(labelled, "doc_id", "left_anti"), "sure-labels")
     # at most 9 groups for each pair of a source's and a language's bucket
     counts = {row["group"]: row["count"] for row in sure.groupBy("group").count().collect()}
     level = _level(list(counts.values()), SAMPLE)
@@ -185,25 +237,18 @@ def _taught(spark: SparkSession, unlabelled: DataFrame, text, place) -> DataFram
     drawn = sure.join(F.broadcast(shares), "group").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     label = {"place_label": F.pmod(F.floor(F.col("group") / 3), F.lit(3)) - 1, "text_label": F.pmod("group", F.lit(3)) - 1}
     drawn = drawn.select("doc_id", *(F.when(x >= 0, x.cast("double")).alias(name) for name, x in label.items()))
-    return stored(spark, unlabelled.join(F.broadcast(drawn), "doc_id").select("text", "place", "text_label", "place_label"), "taught-labels")
-
-
-def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality", views: DataFrame | None = None) -> Scorer:
-    """Fit both views in turns and calibrate them. ``views`` are the documents'
-    ``document_views``, if they are there already."""
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(
-        F.max(label).cast("double").alias("label")
-    )
-    known = stored(spark, known.where(_share("doc_id", SAMPLE, known.count())), "known-labels")
-    views = document_views(spark, docs) if views is None else views
-    held_out = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    labelled = stored(spark, views.join(F.broadcast(known), "doc_id").select("text", "place", "label", held_out.alias("held_out")), "labelled-views")
-    counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    return stored(spark, views.join(F.broadcast(drawn), "doc_id").select("text", "place", "text_label", "place_label"), "taught-labels")
+
+
+def _learned(spark: SparkSession, views: DataFrame, known: DataFrame, labelled: DataFrame, n_telling: int) -> Model:
+    """Fit both views in turns to the ``label`` of the ``known`` documents and calibrate them."""
+    held_out = _held_out()
+    seen = stored(spark, views.join(F.broadcast(known), "doc_id").select("text", "place", "label", held_out.alias("held_out")), "labelled-views")
+    counts = {row["label"]: row["count"] for row in seen.groupBy("label").count().collect()}
     if len(counts) < 2:
         constant = {0.0: -30.0, 1.0: 30.0}[next(iter(counts))] if counts else 0.0
-        return Scorer(([0.0] * (11 + WORD_BUCKETS), constant), ([0.0] * (2 * PLACE_BUCKETS + 2), constant), ([0.0, 0.0], constant))
-    learned = labelled.where("not held_out").select("text", "place", F.col("label").alias("text_label"), F.col("label").alias("place_label"))
-    unlabelled = views.join(F.broadcast(known), "doc_id", "left_anti")
+        return ([0.0] * (11 + n_telling), constant), ([0.0] * (2 * PLACE_BUCKETS + 2), constant), ([0.0, 0.0], constant)
+    learned = seen.where("not held_out").select("text", "place", F.col("label").alias("text_label"), F.col("label").alias("place_label"))
     state = learned
     for number in range(ROUNDS):
         rows = _vectors(state.coalesce(4)).persist()
@@ -211,8 +256,8 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str =
         rows.unpersist()
         if number < ROUNDS - 1:
             # each view learns from what the other is sure of
-            state = learned.union(_taught(spark, unlabelled, text, place))
-    scored = _vectors(labelled.where("held_out").select("text", "place", "label").coalesce(4))
+            state = learned.union(_taught(spark, views, labelled, text, place))
+    scored = _vectors(seen.where("held_out").select("text", "place", "label").coalesce(4))
     for name, model in (("text", text), ("place", place)):
         model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"{name}_p")
         scored = model.transform(scored).withColumn(f"{name}_p", vector_to_array(f"{name}_p")[1])
@@ -220,15 +265,37 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str =
     held = scored.select("label", array_to_vector(F.array(*logit.values())).alias("logits")).persist()
     combination = _weights(_fitted(held, "logits", "label")) if held.select("label").distinct().count() == 2 else ([1.0, 0.0], 0.0)
     held.unpersist()
-    return Scorer(_weights(text), _weights(place), combination)
+    return _weights(text), _weights(place), combination
+
+
+def _held_out() -> Column:
+    """Labelled documents that only calibrate the views."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+
+
+def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, names: Sequence[str] = ("quality",)) -> Scorer:
+    """Learn each of the labels ``names``, columns of ``labels`` with 0 or 1."""
+    labels = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(*(F.max(name).cast("double").alias(name) for name in names))
+    known = stored(spark, labels.where(_share("doc_id", SAMPLE, labels.count())), "known-labels")
+    telling = telling_words(docs, known.where(~_held_out()), names)
+    views = document_views(spark, docs, telling)
+    models = {}
+    for name in names:
+        one = known.where(F.col(name).isNotNull()).select("doc_id", F.col(name).alias("label"))
+        labelled = labels.where(F.col(name).isNotNull()).select("doc_id")
+        models[name] = _learned(spark, views, one, labelled, len(telling))
+    return Scorer(telling, models)
 
 
 def score_documents(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """``doc_id, text_score, place_score, score``, each from 0 (bad) to 1 (good)."""
-    return docs.select(*COLUMNS).mapInArrow(scorer.__call__, "doc_id long, text_score double, place_score double, score double")
+    """``doc_id, text_score, place_score, score``, each from 0 (bad) to 1
+    (good), and the same for each further label that the scorer has learned."""
+    return docs.select(*COLUMNS).mapInArrow(scorer.__call__, ", ".join(["doc_id long", *(f"{name} double" for name in scorer.columns())]))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quality score for every document, learned from the labelled ones; ``kept`` from one half on."""
+    """Quality and toxicity of every document, learned from the labelled ones.
+    Those ``kept`` score one half or more for quality and no more for toxicity."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return score_documents(docs, train(spark, docs, labels)).withColumn("kept", F.col("score") >= 0.5)
+    scores = score_documents(docs, train(spark, docs, labels, ("quality", "toxic")))
+    return scores.withColumn("kept", (F.col("score") >= 0.5) & (F.col("toxic_score") <= 0.5))

@@ -88,14 +88,28 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     assert all(r.score > 0.5 for r in quality_model.score_documents(docs, one_class).collect())
 
 
+def test_few_telling_words_give_toxic_documents_away(spark):
+    random.seed(5)
+    word = lambda: "".join(random.choices("abcdefghij", k=5))
+    insults = ["zounds", "knave", "varlet"]  # made up for the test
+    texts = [" ".join([*(word() for _ in range(60)), *(random.sample(insults, 2) if i % 4 == 0 else [])]) for i in range(800)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    docs = documents(spark, texts)
+    rows = quality_model.score_documents(docs, quality_model.train(spark, docs, labels, ("quality", "toxic"))).collect()
+    assert sum((r.toxic_score > 0.5) == (r.doc_id % 4 == 0) for r in rows if r.doc_id >= 400) >= 396
+    assert all(r.score > 0.5 for r in rows)
+    none = quality_model.train(spark, docs, labels.where("quality = 0"), ("quality", "toxic"))
+    assert {(r.score, r.toxic_score) for r in quality_model.score_documents(docs, none).collect()} == {(0.5, 0.5)}
+
+
 def test_rare_sources_teach_however_many_documents_there_are(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "SAMPLE", 100)
     sources = ["rare" if i % 500 == 0 else "common" for i in range(3000)]
     docs = documents(spark, [SENTENCE] * 3000, sources)
-    views = quality_model.document_views(spark, docs)
-    sure = SimpleNamespace(coefficients=Vectors.dense(np.zeros(11 + quality_model.WORD_BUCKETS)), intercept=9.0)
+    views = quality_model.document_views(spark, docs, np.array([], np.uint64))
+    sure = SimpleNamespace(coefficients=Vectors.dense(np.zeros(11)), intercept=9.0)
     unsure = SimpleNamespace(coefficients=Vectors.dense(np.zeros(2 * quality_model.PLACE_BUCKETS + 2)), intercept=0.0)
-    rows = quality_model._taught(spark, views, sure, unsure).collect()
+    rows = quality_model._taught(spark, views, spark.createDataFrame([(1,), (2,)], "doc_id long"), sure, unsure).collect()
     assert 60 < len(rows) < 150 and {(r.text_label, r.place_label) for r in rows} == {(None, 1.0)}
     assert sorted(Counter(bytes(r.place) for r in rows).values())[0] == 6
 
