@@ -87,6 +87,10 @@ class TreeModel:
     def classifier(self):
         return self.pipeline.stages[2]
 
+    def category_indices(self) -> dict[int, dict[float, int]]:
+        """The index of each value of the slots that the tree treats as categorical."""
+        return {int(slot): dict(values) for slot, values in self.pipeline.stages[1].categoryMaps.items()}
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``predicted`` (decoded 0.0/1.0) and ``probability_churn``."""
         out = self.pipeline.transform(df)

@@ -6,10 +6,10 @@ of all rows; a plain shuffle join would send all of its rows to one task.
 ``salted_join`` spreads such keys. The per-key side carries each key's row
 count, taken from the same partial aggregate that builds it, and is written
 to the shared checkpoint folder once so the big table is not re-scanned for
-it. A key is hot when it holds more than ``1 / max_hot_keys`` of all rows, so
-there are at most ``max_hot_keys`` hot keys: that list has a proven size
-bound and is broadcast to tag the rows (a map-side join, no shuffle). A hot
-key is split ``ceil(count / rows_per_split)`` ways: its rows get a salt from
+it. A key is hot when it holds more than ``rows_per_split`` rows, however large
+the table is. There is at most one hot key for so many rows (half a million of
+them in 10^12 rows), and their list is broadcast to tag the rows (a map-side
+join, no shuffle). A hot key is split ``ceil(count / rows_per_split)`` ways: its rows get a salt from
 a hash of the whole row and its per-key row is repeated once per salt. The
 join then shuffles on (key, salt), so every task receives a bounded share.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tenure.sources.workspace import shared_root
 
-MAX_HOT_KEYS = 1000
 ROWS_PER_SPLIT = 2_000_000
 SALT = "_salt"
 SPLITS = "_splits"
@@ -32,7 +31,6 @@ def salted_join(
     per_key: DataFrame,
     key: str,
     count_col: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Inner-join ``rows`` to ``per_key`` on ``key``, splitting hot keys.
@@ -43,9 +41,7 @@ def salted_join(
     """
     shared_root(per_key.sparkSession)
     stats = per_key.checkpoint()
-    total = stats.select(F.sum(count_col)).scalar()
-    hot = F.col(count_col) * F.lit(max_hot_keys) > total
-    splits = F.when(hot, F.greatest(F.lit(1), F.ceil(F.col(count_col) / F.lit(rows_per_split)))).otherwise(F.lit(1))
+    splits = F.greatest(F.lit(1), F.ceil(F.col(count_col) / F.lit(rows_per_split)))
     keyed = stats.withColumn(SPLITS, splits.cast("int"))
     hot_keys = keyed.where(F.col(SPLITS) > 1).select(key, SPLITS)
     salt = F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(

@@ -3,10 +3,12 @@
 user_logs is the largest table and its per-member size is not bounded: one
 service account can hold a large share of all rows. Every operator here is
 therefore an aggregate with a partial (map-side) step, so a hot member is
-combined inside each map task before anything is shuffled. Where rows must
-meet a per-member value (the recent window), the per-member side is
-aggregated first and the row side is joined to it, with the heaviest members
-salted over many tasks so no task receives all of a hot member's rows.
+combined inside each map task before anything is shuffled. Statistics over a
+member's recent days start from one row per member and day, of which no member
+has more than there are days. Where the rows themselves must meet a per-member
+value (the recent window), the per-member side is aggregated first and the row
+side is joined to it, with the heaviest members salted over many tasks so no
+task receives all of a hot member's rows.
 """
 
 from __future__ import annotations
@@ -71,12 +73,36 @@ def recent_usage(logs: DataFrame, days: int = 60) -> DataFrame:
     )
 
 
-def usage_window_stats(recent: DataFrame) -> DataFrame:
-    """Mean and population deviation of every measure per member."""
-    aggs = []
+def recent_days(logs: DataFrame, days: int = 60) -> DataFrame:
+    """One row per member and log day less than ``days`` days before the
+    member's last: of each measure the number of values (``n_``), their sum
+    (``sum_``) and their squared distances from the day's mean (``sq_``)."""
+    moments = []
     for c, s in USAGE_MEASURES:
-        aggs += [F.avg(c).alias(f"avg_{s}"), F.coalesce(F.stddev_pop(c), F.lit(0.0)).alias(f"std_{s}")]
-    return recent.groupBy("msno").agg(*aggs)
+        total = F.sum(F.col(c).cast("double" if c == "total_secs" else "bigint"))
+        moments += [F.count(c).alias(f"n_{s}"), total.alias(f"sum_{s}"), (F.var_pop(c) * F.count(c)).alias(f"sq_{s}")]
+    daily = dated_logs(logs).groupBy("msno", "log_date").agg(*moments)
+    last = F.max("log_date").over(Window.partitionBy("msno"))
+    return daily.withColumn("last_date", last).where(F.datediff("last_date", "log_date") < days).drop("last_date")
+
+
+def usage_window_stats(recent: DataFrame) -> DataFrame:
+    """Mean and population deviation of every measure per member, from
+    :func:`recent_days`.
+
+    The deviation adds to the distances within each day those of the days'
+    means from the member's mean, so nothing is lost to large values.
+    """
+    member = Window.partitionBy("msno")
+    means = {
+        f"avg_{s}": F.try_divide(F.sum(f"sum_{s}").over(member), F.sum(f"n_{s}").over(member)) for _, s in USAGE_MEASURES
+    }
+    stats = []
+    for _, s in USAGE_MEASURES:
+        apart = F.try_divide(f"sum_{s}", f"n_{s}") - F.col(f"avg_{s}")
+        spread = F.try_divide(F.sum(F.col(f"sq_{s}") + F.col(f"n_{s}") * apart * apart), F.sum(f"n_{s}"))
+        stats += [F.first(f"avg_{s}").alias(f"avg_{s}"), F.coalesce(F.sqrt(spread), F.lit(0.0)).alias(f"std_{s}")]
+    return recent.withColumns(means).groupBy("msno").agg(*stats)
 
 
 def usage_trends(logs: DataFrame) -> DataFrame:

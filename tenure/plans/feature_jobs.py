@@ -176,7 +176,7 @@ def usage_feature_table(spark: SparkSession, data_dir: str, days: int = 60) -> D
     logs = tables.user_logs(spark, data_dir)
     extended = X.extend_with_usage(
         build_feature_table(spark, data_dir),
-        U.usage_window_stats(U.recent_usage(logs, days)),
+        U.usage_window_stats(U.recent_days(logs, days)),
         U.usage_trends(logs),
     )
     path = workspace.fresh_dir(spark, "usage_feature_table")

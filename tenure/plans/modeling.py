@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from tenure.functions.hashing import unit_hash
 from tenure.models import churn_models as CM
-from tenure.models.tree_rules import leaf_rules
+from tenure.models.tree_rules import leaf_rules, real_values
 from tenure.operators import features as X
 from tenure.operators import metrics as M
+from tenure.operators import sampling as S
 from tenure.plans import feature_jobs
 from tenure.plans.sql_common import TRAINING_CTES
 from tenure.schemas import FEATURE_WIDTH
@@ -109,12 +110,16 @@ def churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted tree as one row per leaf: rule, training rows, churn rate."""
-    df = modelling_frame(spark, data_dir)
+    """The fitted tree as one row per leaf: rule, training rows, churn rate.
+    Rules compare the raw values of slots, such as days and prices."""
+    features = feature_jobs.write_feature_table(spark, data_dir)
+    df = CM.fitting_frame(CM.with_vectors(feature_jobs.write_training_set(spark, features)))
+    means, stds = S.slot_moments(S.downsample_majority(features), FEATURE_WIDTH)
     train = CM.train_rows(df)
     model = CM.fit_decision_tree(train, leaf_col="leaf")
+    rewrite = real_values(model.category_indices(), means, stds)
     rules = spark.createDataFrame(
-        [(float(i), rule) for i, rule in leaf_rules(model.classifier.toDebugString, X.slot_names(FEATURE_WIDTH))],
+        [(float(i), rule) for i, rule in leaf_rules(model.classifier.toDebugString, X.slot_names(FEATURE_WIDTH), rewrite)],
         "leaf_index double, rule string",
     )
     per_leaf = model.transform(train).groupBy(F.col("leaf").alias("leaf_index")).agg(

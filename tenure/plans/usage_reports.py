@@ -31,7 +31,7 @@ def recent_usage(spark: SparkSession, data_dir: str, days: int = 60) -> DataFram
 
 def usage_window_stats(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Mean and deviation of each measure over the member's recent window."""
-    return U.usage_window_stats(U.recent_usage(tables.user_logs(spark, data_dir), days))
+    return U.usage_window_stats(U.recent_days(tables.user_logs(spark, data_dir), days))
 
 
 def usage_trends(spark: SparkSession, data_dir: str) -> DataFrame:

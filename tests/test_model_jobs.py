@@ -59,3 +59,27 @@ def test_an_empty_split_keeps_its_row(spark):
 
     scored = spark.createDataFrame([("train", 1.0, 1.0), ("train", 0.0, 1.0)], "split string, predicted double, label double")
     assert {r["split"]: (r["rows"], r["error"]) for r in split_errors(scored).collect()} == {"train": (2, 0.5), "test": (0, None)}
+
+
+def test_linear_svm_reports_the_test_split(spark, sf001, split_sizes):
+    report = {r["metric"]: r["value"] for r in modeling.linear_svm_churn_model(spark, sf001).collect()}
+    assert report["test_rows"] == split_sizes["test"]
+    assert all(report[name] is None or 0 <= report[name] <= 1 for name in ("auc", "margin_error"))
+
+
+def test_model_report_has_a_row_for_each_model(spark, sf001, split_sizes):
+    report = {r["model"]: r for r in modeling.churn_model_report(spark, sf001).collect()}
+    assert set(report) == set(modeling.MODEL_NAMES)
+    assert {(r["train_rows"], r["test_rows"]) for r in report.values()} == {(split_sizes["train"], split_sizes["test"])}
+    assert all(r["accuracy"] is None or 0 <= r["accuracy"] <= 1 for r in report.values())
+
+
+def test_comparison_covers_models_and_feature_sets(spark, sf001, split_sizes):
+    rows = modeling.model_comparison(spark, sf001).collect()
+    assert {(r["model"], r["feature_set"]) for r in rows} == {(m, f) for m in modeling.MODEL_NAMES for f in modeling.FEATURE_SETS}
+    assert len(rows) == 6 and {r["test_rows"] for r in rows} == {split_sizes["test"]}
+
+
+def test_projections_cover_the_training_set(spark, sf001, split_sizes):
+    rows = modeling.pca_features(spark, sf001, k=3).collect()
+    assert len(rows) == sum(split_sizes.values()) and all(len(r["pca"]) == 3 for r in rows)

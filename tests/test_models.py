@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tenure.models import churn_models as CM
-from tenure.models.tree_rules import leaf_rules
+from tenure.models.tree_rules import leaf_rules, real_values
 from tenure.operators import metrics as M
+from tenure.operators.sampling import apply_standardization, slot_moments
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +119,47 @@ def test_leaf_rules_name_slots():
     from tenure.operators.features import slot_names
 
     assert leaf_rules(text, slot_names(105))[1] == (1, "slot 76 (is_cancel) > 0.5")
+
+
+def test_leaf_rules_show_raw_values():
+    text = "\n".join([
+        "M",
+        "  If (feature 0 in {0.0,2.0})",
+        "   Predict: 0.0",
+        "  Else (feature 0 not in {0.0,2.0})",
+        "   If (feature 1 <= -0.5)",
+        "    Predict: 1.0",
+        "   Else (feature 1 > -0.5)",
+        "    Predict: 0.0",
+    ])
+    rewrite = real_values({0: {-1.0: 0, 1.0: 1}}, [100.0, 30.0], [49.0, 10.0])
+    assert leaf_rules(text, ["price", "days"], rewrite) == [
+        (0, "slot 0 (price) in {51, unseen}"),
+        (1, "slot 0 (price) not in {51, unseen} AND slot 1 (days) <= 25"),
+        (2, "slot 0 (price) not in {51, unseen} AND slot 1 (days) > 25"),
+    ]
+
+
+def test_rewritten_rules_select_the_rows_of_their_leaves(spark):
+    """Rules read as conditions on raw values pick exactly the rows of each leaf."""
+    rng = np.random.default_rng(3)
+    raw = np.column_stack([rng.choice([30.0, 90.0, 180.0], 600), rng.normal(50, 20, 600).round(1)])
+    labels = ((raw[:, 0] == 90) ^ (raw[:, 1] > 60)).astype(float)
+    rows = spark.createDataFrame([(i, float(y), x.tolist()) for i, (y, x) in enumerate(zip(labels, raw, strict=True))], "id int, label double, features array<double>")
+    means, stds = slot_moments(rows, 2)
+    scaled = CM.with_vectors(apply_standardization(rows, means, stds)).cache()
+    model = CM.fit_decision_tree(scaled, leaf_col="leaf")
+    leaf_of = {r.id: int(r.leaf) for r in model.transform(scaled).select("id", "leaf").collect()}
+    for leaf, rule in leaf_rules(model.classifier.toDebugString, None, real_values(model.category_indices(), means, stds)):
+        chosen = np.ones(len(raw), bool)
+        for condition in rule.split(" AND "):
+            _, slot, sign, values = condition.replace("not in", "not_in").split(" ", 3)
+            x = raw[:, int(slot)]
+            if sign in ("<=", ">"):
+                met = (x <= float(values)) if sign == "<=" else (x > float(values))
+            else:
+                listed = np.isin(x, [float(v) for v in values.strip("{}").split(", ") if v != "unseen"])
+                met = listed if sign == "in" else ~listed
+            chosen &= met
+        assert {i for i, place in leaf_of.items() if place == leaf} == set(np.flatnonzero(chosen).tolist())
+    scaled.unpersist()

@@ -19,7 +19,7 @@ def test_salted_join_matches_plain_join_and_spreads_the_hot_key(spark):
     )
     per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
     per_key = per_key.where(F.col("key") != "lonely")
-    got = salted_join(rows, per_key, "key", "n", max_hot_keys=10, rows_per_split=300)
+    got = salted_join(rows, per_key, "key", "n", rows_per_split=300)
     want = rows.join(per_key.drop("n"), "key")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
