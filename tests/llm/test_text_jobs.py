@@ -165,6 +165,32 @@ def test_word_frequencies_and_held_out_gain(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def test_context_tells_equally_frequent_words_apart(spark):
+    random.seed(3)
+    pairs = [f"left{i} right{i}" for i in range(200)]
+    texts = [" ".join(random.sample(pairs, k=200)) for _ in range(60)]
+    rows = language_model.score_texts(spark, documents(spark, texts)).where("held_out").collect()
+    # the second word of a pair follows from the first: far likelier than two of 400 words
+    assert len(rows) > 5
+    assert all(r.score / 200 > 2 * np.log10(1 / 400) + 1.7 for r in rows), [r.score / 200 for r in rows]
+
+
+def test_chances_of_all_words_sum_to_one():
+    rng = np.random.default_rng(4)
+    words, counts = rng.integers(0, 1 << 64, 3000, np.uint64), rng.integers(1, 10**6, 3000) // rng.integers(1, 10**5, 3000) + 1
+    known = language_model.Vocabulary.of(words, counts, rng.random(1 << language_model.RARE_BITS) + 0.5)
+    rare = np.arange(len(known.rare), dtype=np.uint64) << np.uint64(64 - language_model.RARE_BITS)
+    tokens = np.concatenate([words, rare])
+    bits = rng.integers(0, 50, (3, language_model.SLOTS)).astype(np.float32)
+    bits[2] = rng.normal(size=language_model.SLOTS)
+    contexts = language_model.Contexts(tokens, np.arange(len(tokens) + 1), known)
+    logs = sum(
+        language_model._mixed(contexts, decisions, language_model._evidence(decisions, known, bits), len(tokens))
+        for decisions in (contexts.of_class(), contexts.of_word())
+    )
+    assert abs((10**logs).sum() - 1) < 1e-4
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = b"<title>A &amp; B</title><script>x</script><p>One<p>two <a href='/c'>three</a>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nLink: </a>\r\nLink: </b>\r\n\r\n" + page
