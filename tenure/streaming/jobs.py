@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenure import schemas
@@ -148,19 +149,24 @@ def windowed_listening_table(spark: SparkSession, root: str) -> DataFrame:
 def start_log_dedup(logs: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
     """Drop rows equal in all columns to a row seen before, in any batch.
 
-    The seen rows live in the stream's state store; the Parquet file sink
-    commits each batch once, so a restart never emits a row twice.
+    The rows seen are the table written so far. A batch is compared with those
+    of its own range of dates, which Parquet finds without reading the others.
+    Each batch writes its own folder, so a restart never emits a row twice.
     """
-    w = (
-        logs.select(*LOG_COLUMNS)
-        .dropDuplicates()
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/table")
-        .option("checkpointLocation", f"{root}/checkpoint")
-    )
-    w = w.trigger(processingTime="10 seconds") if continuous else w.trigger(availableNow=True)
-    return w.start()
+    path = f"{root}/table"
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        new = batch.distinct()
+        if epoch > 0 and keyed_table.exists(batch.sparkSession, path):
+            first, last = batch.agg(F.min("date"), F.max("date")).first()
+            in_range = F.col("date").isNull() | F.col("date").between(first, last)
+            seen = batch.sparkSession.read.schema(T.StructType([*schemas.USER_LOGS, T.StructField(keyed_table.EPOCH, T.LongType())])).parquet(path)
+            seen = seen.where((F.col(keyed_table.EPOCH) < epoch) & in_range).drop(keyed_table.EPOCH).alias("seen")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in LOG_COLUMNS]
+            new = new.alias("new").join(seen, same, "left_anti")
+        keyed_table.write_epoch(new, path, epoch)
+
+    return _start(logs.select(*LOG_COLUMNS), "append", sink, f"{root}/checkpoint", continuous)
 
 
 def log_dedup_table(spark: SparkSession, root: str) -> DataFrame:
@@ -229,13 +235,17 @@ def feature_upsert_table(spark: SparkSession, root: str) -> DataFrame:
 # -- jobs over a table folder ------------------------------------------------
 
 BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+#: Batches that are compared with earlier rows hold all rows of a partition at once.
+BYTES_PER_BATCH_PARTITION = 16 * 1024 * 1024
 
 
-def _stream_session(spark: SparkSession, data_dir: str, name: str) -> SparkSession:
+def _stream_session(
+    spark: SparkSession, data_dir: str, name: str, partition_bytes: int = BYTES_PER_STATE_PARTITION
+) -> SparkSession:
     """A child session whose shuffle (and so state-store) partitions match the
-    size of the table streamed: one per 256 MB, never more than the caller's
-    own setting. Stateful queries keep that number for their lifetime, and a
-    few megabytes spread over hundreds of state partitions is mostly overhead.
+    size of the table streamed, so that a task's share does not grow with it.
+    Stateful queries keep that number for their lifetime, and a few megabytes
+    spread over hundreds of state partitions is mostly overhead.
     """
     import math
 
@@ -243,9 +253,8 @@ def _stream_session(spark: SparkSession, data_dir: str, name: str) -> SparkSessi
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     size = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
     child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(ceiling, math.ceil(size / BYTES_PER_STATE_PARTITION)))))
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, math.ceil(size / partition_bytes))))
     return child
 
 
@@ -275,7 +284,7 @@ def streaming_windowed_listening(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs without re-delivered copies."""
-    spark = _stream_session(spark, data_dir, "user_logs")
+    spark = _stream_session(spark, data_dir, "user_logs", BYTES_PER_BATCH_PARTITION)
     root = workspace.fresh_dir(spark, "stream_log_dedup")
     run_until_caught_up(start_log_dedup(read_stream(spark, data_dir, "user_logs"), root))
     return log_dedup_table(spark, root)

@@ -131,3 +131,16 @@ def test_streams_over_no_data_give_empty_tables(spark, tmp_path):
         root = str(tmp_path / start.__name__)
         J.run_until_caught_up(start(read_stream_folder(spark, str(empty), "user_logs"), root))
         assert table(spark, root).count() == 0
+
+
+def test_log_dedup_compares_batches_with_the_table_written(spark, tmp_path):
+    schema = ", ".join(f"{c} {'string' if c in ('msno', 'date') else 'double' if c == 'total_secs' else 'int'}" for c in J.LOG_COLUMNS)
+    counts = (1, None, 0, 0, 2, 3)
+    a, b, c = ("a", "20170301", *counts, 1.5), ("a", None, *counts, None), (None, "20170105", *counts, 0.0)
+    root, arriving = str(tmp_path / "job"), str(tmp_path / "arriving")
+    for rows in ([a, a, b], [b, c, a], [c, b, ("a", "20170301", *counts, 1.25)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arriving)
+        J.run_until_caught_up(J.start_log_dedup(read_stream_folder(spark, arriving, "user_logs"), root))
+    got = {tuple(r) for r in J.log_dedup_table(spark, root).collect()}
+    assert J.log_dedup_table(spark, root).count() == len(got) == 4
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
