@@ -237,6 +237,8 @@ def feature_upsert_table(spark: SparkSession, root: str) -> DataFrame:
 BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
 #: Batches that are compared with earlier rows hold all rows of a partition at once.
 BYTES_PER_BATCH_PARTITION = 16 * 1024 * 1024
+#: Whole histories take many times the memory of their rows in a file.
+BYTES_PER_HISTORY_PARTITION = 4 * 1024 * 1024
 
 
 def _stream_session(
@@ -300,7 +302,7 @@ def streaming_latest_transaction(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and keep the interval-feature table current."""
-    spark = _stream_session(spark, data_dir, "transactions")
+    spark = _stream_session(spark, data_dir, "transactions", BYTES_PER_HISTORY_PARTITION)
     root = workspace.fresh_dir(spark, "feature_upsert")
     run_until_caught_up(start_feature_upsert(read_stream(spark, data_dir, "transactions"), root))
     return feature_upsert_table(spark, root)

@@ -144,3 +144,13 @@ def test_log_dedup_compares_batches_with_the_table_written(spark, tmp_path):
     got = {tuple(r) for r in J.log_dedup_table(spark, root).collect()}
     assert J.log_dedup_table(spark, root).count() == len(got) == 4
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_feature_upsert_splits_large_tables_into_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(J, "BYTES_PER_HISTORY_PARTITION", 1000)
+    used = []
+    start = J.start_feature_upsert
+    monkeypatch.setattr(J, "start_feature_upsert", lambda tx, root: used.append(tx.sparkSession) or start(tx, root))
+    J.feature_table_upsert(spark, sf001)
+    partitions = int(used[0].conf.get("spark.sql.shuffle.partitions"))
+    assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
