@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tenure import schemas
+from tenure.functions.dates import parse_ymd
 from tenure.functions.encoding import one_hot, recode_channel
 from tenure.operators import metrics as M
 from tenure.operators import profile as P
@@ -74,3 +75,12 @@ def test_error_by_class_reports_empty_groups(spark):
     scored = spark.createDataFrame([(1.0, 1), (0.0, 1)], "predicted double, is_churn int")
     rows = {r.group_name: r for r in M.error_by_class(scored).collect()}
     assert rows["all"].error == 0.5 and rows["stayers"].rows == 0 and rows["stayers"].error is None
+
+
+def test_only_whole_real_dates_are_parsed(spark):
+    from datetime import date
+
+    # made-up texts, most of them damaged dates
+    texts = ["20160229", "20170229", "2017010", "2017010 ", "2017011T", "201701-1", "+2017011", " 2017011", "20170101\n", "２0170101", "", None]
+    parsed = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").select(parse_ymd("d")).collect()]
+    assert parsed == [date(2016, 2, 29)] + [None] * (len(texts) - 1)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tenure import schemas
 from tenure.models import churn_models as CM
+from tenure.operators import usage
 from tenure.plans import feature_jobs, modeling
 
 
@@ -83,3 +85,26 @@ def test_comparison_covers_models_and_feature_sets(spark, sf001, split_sizes):
 def test_projections_cover_the_training_set(spark, sf001, split_sizes):
     rows = modeling.pca_features(spark, sf001, k=3).collect()
     assert len(rows) == sum(split_sizes.values()) and all(len(r["pca"]) == 3 for r in rows)
+
+
+def test_listening_slots_are_built_from_the_logs_of_labelled_members(spark, tmp_path, monkeypatch):
+    ids = [f"m{i}" for i in range(400)]
+    tables = {
+        "members": (schemas.MEMBERS, [(m, 1, 30, "male", 7, "20150101") for m in ids]),
+        "transactions": (schemas.TRANSACTIONS, [(m, 41, 30, 99, 99, 1, "20170101", "20170201", 0) for m in ids]),
+        "user_logs": (schemas.USER_LOGS, [(m, f"2017010{d}", d, 0, 0, 0, 1, 1, 60.0) for m in ids for d in (1, 2, 3)]),
+        "train": (schemas.TRAIN, [("m7", 1), ("m8", 0)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    summarised = []
+    for step in ("recent_days", "usage_trends"):
+        run = getattr(usage, step)
+        monkeypatch.setattr(usage, step, lambda logs, *args, run=run: summarised.append(logs) or run(logs, *args))
+    vectors = {r["msno"]: r["features"] for r in feature_jobs.usage_feature_table(spark, str(tmp_path)).collect()}
+    assert set(vectors) == {"m7", "m8"}
+    assert all((v[105], v[119]) == (2.0, pytest.approx(1.0)) for v in vectors.values())
+    assert len(summarised) == 2
+    for logs in summarised:
+        assert logs.where("msno in ('m7', 'm8')").count() == 6
+        assert logs.count() < 30
